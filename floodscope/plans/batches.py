@@ -15,6 +15,7 @@ from floodscope.functions.times import floor_to
 from floodscope.functions.topics import in_family
 from floodscope.operators import detection as det
 from floodscope.operators.records import IDENTITY, distinct_records, line
+from floodscope.plans import sql_fragments as q
 from floodscope.session import work_dir
 from floodscope.sinks.alerts import read_alert_dirs, write_alert_dirs
 from floodscope.sources.tables import topic_messages
@@ -245,3 +246,80 @@ def subnet_floods(spark: SparkSession, root: str, family: str = FAMILY,
     return (nets.where(F.col("hits") > F.lit(max_subnet_hits))
             .join(passing, BY, "left_semi")
             .select("batch_start", "subnet", "hits", "n_clients"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what the default-parameter jobs return.
+# ---------------------------------------------------------------------------
+
+_FAMILY_RECORDS = f"""
+SELECT topic, "partition", "offset", {q.floor_ts_sql('"timestamp"', INTERVAL)} AS batch_start, line,
+       {q.valid_sql('line')} AS valid, {q.field_sql('line', 1)} AS ip,
+       TRY_CAST({q.field_sql('line', 8)} AS INTEGER) AS status, {q.reason_sql('line')} AS reason
+FROM (SELECT topic, "partition", "offset", "timestamp", {q.utf8_sql('value')} AS line
+      FROM ({q.RECORDS}) WHERE {q.family_sql('topic', FAMILY)})"""
+
+BATCH_VOLUME_SQL = f"""
+SELECT batch_start, count(*) AS n_records FROM ({_FAMILY_RECORDS}) GROUP BY 1"""
+
+GATE_ON_VOLUME_SQL = f"""
+WITH r AS ({_FAMILY_RECORDS}),
+busy AS (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {MIN_RECORDS})
+SELECT batch_start, topic, "partition", "offset", line AS value FROM r
+WHERE batch_start IN (SELECT batch_start FROM busy)"""
+
+HITS_PER_IP_SQL = f"""
+SELECT batch_start, ip, count(*) AS hits FROM ({_FAMILY_RECORDS}) WHERE valid GROUP BY 1, 2"""
+
+FLAG_HEAVY_HITTERS_SQL = f"""
+SELECT batch_start, ip FROM ({HITS_PER_IP_SQL}) WHERE hits > {MAX_HITS}"""
+
+FLOOD_ALERTS_SQL = f"""
+WITH r AS ({_FAMILY_RECORDS}),
+busy AS (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {MIN_RECORDS})
+SELECT batch_start, ip, count(*) AS hits FROM r
+WHERE valid AND batch_start IN (SELECT batch_start FROM busy)
+GROUP BY 1, 2 HAVING count(*) > {MAX_HITS}"""
+
+COUNT_FLAGGED_IPS_SQL = f"""
+SELECT batch_start, count(DISTINCT ip) AS n_flagged FROM ({FLOOD_ALERTS_SQL}) GROUP BY 1"""
+
+DISTINCT_CLIENTS_PER_BATCH_SQL = f"""
+SELECT batch_start, count(DISTINCT ip) AS n_clients FROM ({_FAMILY_RECORDS}) WHERE valid GROUP BY 1"""
+
+STATUS_MIX_PER_BATCH_SQL = f"""
+SELECT batch_start,
+       count(*) FILTER (WHERE status BETWEEN 200 AND 299) AS n_2xx,
+       count(*) FILTER (WHERE status BETWEEN 300 AND 399) AS n_3xx,
+       count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS n_4xx,
+       count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_5xx,
+       count(*) FILTER (WHERE status < 200 OR status > 599) AS n_other
+FROM ({_FAMILY_RECORDS}) WHERE valid GROUP BY 1"""
+
+REJECT_REASONS_PER_BATCH_SQL = f"""
+WITH r AS ({_FAMILY_RECORDS}),
+t AS (SELECT batch_start, count(*) AS n_records FROM r GROUP BY 1)
+SELECT r.batch_start, reason, count(*) AS n_rejects, any_value(t.n_records) AS n_records
+FROM r JOIN t USING (batch_start) WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+ATTACK_SHARE_PER_BATCH_SQL = f"""
+WITH r AS ({_FAMILY_RECORDS}),
+t AS (SELECT batch_start, count(*) AS n_records, count(*) FILTER (WHERE valid) AS n_valid
+      FROM r GROUP BY 1 HAVING count(*) >= {MIN_RECORDS}),
+f AS (SELECT batch_start, count(*) AS n_flagged, sum(hits) AS flagged_hits
+      FROM (SELECT batch_start, ip, count(*) AS hits FROM r WHERE valid GROUP BY 1, 2 HAVING count(*) > {MAX_HITS})
+      GROUP BY 1)
+SELECT t.batch_start, n_records, n_valid, coalesce(n_flagged, 0) AS n_flagged,
+       CAST(coalesce(flagged_hits, 0) AS BIGINT) AS flagged_hits,
+       CASE WHEN n_valid > 0 THEN coalesce(flagged_hits, 0) / n_valid END AS flagged_share
+FROM t LEFT JOIN f USING (batch_start)"""
+
+SUBNET_FLOODS_SQL = f"""
+WITH r AS ({_FAMILY_RECORDS}),
+busy AS (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {MIN_RECORDS}),
+v AS (SELECT batch_start, ip, regexp_extract(ip, '{IPV4_PATTERN}', ['a', 'b', 'c', 'd']) AS p FROM r
+      WHERE valid AND regexp_full_match(ip, '{IPV4_PATTERN}')),
+n AS (SELECT batch_start, ip, CAST(p.a AS INT) AS a, CAST(p.b AS INT) AS b, CAST(p.c AS INT) AS c, CAST(p.d AS INT) AS d FROM v)
+SELECT batch_start, a || '.' || b || '.' || c || '.0/24' AS subnet, count(*) AS hits, count(DISTINCT ip) AS n_clients
+FROM n WHERE a <= 255 AND b <= 255 AND c <= 255 AND d <= 255 AND batch_start IN (SELECT batch_start FROM busy)
+GROUP BY 1, 2 HAVING count(*) > 200"""
