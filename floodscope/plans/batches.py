@@ -274,12 +274,16 @@ SELECT batch_start, ip, count(*) AS hits FROM ({_FAMILY_RECORDS}) WHERE valid GR
 FLAG_HEAVY_HITTERS_SQL = f"""
 SELECT batch_start, ip FROM ({HITS_PER_IP_SQL}) WHERE hits > {MAX_HITS}"""
 
-FLOOD_ALERTS_SQL = f"""
+def flood_alerts_sql(min_records: int = MIN_RECORDS, max_hits: int = MAX_HITS) -> str:
+    return f"""
 WITH r AS ({_FAMILY_RECORDS}),
-busy AS (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {MIN_RECORDS})
+busy AS (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {min_records})
 SELECT batch_start, ip, count(*) AS hits FROM r
 WHERE valid AND batch_start IN (SELECT batch_start FROM busy)
-GROUP BY 1, 2 HAVING count(*) > {MAX_HITS}"""
+GROUP BY 1, 2 HAVING count(*) > {max_hits}"""
+
+
+FLOOD_ALERTS_SQL = flood_alerts_sql()
 
 COUNT_FLAGGED_IPS_SQL = f"""
 SELECT batch_start, count(DISTINCT ip) AS n_flagged FROM ({FLOOD_ALERTS_SQL}) GROUP BY 1"""
