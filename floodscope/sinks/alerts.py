@@ -11,13 +11,18 @@ from floodscope.functions.times import bucket_number
 STAMP_FORMAT = "yyyy.MM.dd.HH.mm.ss"
 
 
+def utc_stamp(ts: Column | str) -> Column:
+    """A timestamp as year.month.day.hour.minute.second of its UTC wall-clock time."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    # date_format follows the session zone, so format the UTC wall-clock time instead.
+    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), t.cast("timestamp_ntz"))
+    return F.date_format(utc_wall, STAMP_FORMAT)
+
+
 def alert_dir_name(batch_start: Column | str, interval_seconds: int) -> Column:
     """``<stamp>-<batch number>``: the batch's UTC start and its epoch interval index."""
     ts = F.col(batch_start) if isinstance(batch_start, str) else batch_start
-    # date_format follows the session zone, so format the UTC wall-clock time instead.
-    utc_wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    stamp = F.date_format(utc_wall, STAMP_FORMAT)
-    return F.concat(stamp, F.lit("-"), bucket_number(ts, interval_seconds).cast("string"))
+    return F.concat(utc_stamp(ts), F.lit("-"), bucket_number(ts, interval_seconds).cast("string"))
 
 
 def write_alert_dirs(alerts: DataFrame, out_root: str, interval_seconds: int) -> None:
