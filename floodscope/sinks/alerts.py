@@ -43,6 +43,8 @@ def write_alert_dirs(alerts: DataFrame, out_root: str, interval_seconds: int) ->
 
 def read_alert_dirs(spark: SparkSession, out_root: str) -> DataFrame:
     """The written alert lines as (dir_name, ip)."""
-    return (spark.read.schema("value string, dir_name string")
-            .option("basePath", out_root).text(out_root)
-            .select("dir_name", F.col("value").alias("ip")))
+    written = spark.read.text(out_root)
+    if "dir_name" not in written.columns:
+        # No batch alerted, so no folder was written.
+        return spark.createDataFrame([], "dir_name string, ip string")
+    return written.select(F.col("dir_name").cast("string"), F.col("value").alias("ip"))

@@ -29,3 +29,27 @@ CASES = [
 @pytest.mark.parametrize("job,sql,cols", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, job, sql, cols, folder):
     compare_with_sql(spark, job, sql, sf_dir(folder), cols)
+
+
+def test_alert_folders_one_file_each_and_replay_safe(spark, scratch):
+    import os
+
+    from floodscope.sinks.alerts import read_alert_dirs, write_alert_dirs
+
+    root = sf_dir("sf0.1")
+    alerts = b.flood_alerts(spark, root, min_records=300, max_hits=20)
+    write_alert_dirs(alerts, scratch, b.INTERVAL)
+    write_alert_dirs(alerts, scratch, b.INTERVAL)
+    folders = [d for d in os.listdir(scratch) if d.startswith("dir_name=")]
+    batches_alerting = alerts.select("batch_start").distinct().count()
+    assert len(folders) == batches_alerting > 0
+    for d in folders:
+        data = [f for f in os.listdir(os.path.join(scratch, d)) if not f.startswith((".", "_"))]
+        assert len(data) == 1
+    got = read_alert_dirs(spark, scratch)
+    assert got.count() == alerts.count()
+
+
+def test_alert_folders_empty_when_nothing_alerts(spark, scratch):
+    df = b.write_alert_directories(spark, sf_dir("sf0.01"), out_dir=scratch)
+    assert df.count() == 0
