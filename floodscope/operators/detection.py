@@ -86,7 +86,12 @@ def detect(records: DataFrame, by: list[str], min_records: int, max_hits: int) -
     passing = (batch_totals(counts, by)
                .where(F.col("n_records") >= F.lit(min_records))
                .select(*by))
-    flagged = counts.where(F.col("ip").isNotNull() & (F.col("hits") > F.lit(max_hits)))
+    # Both conditions are written on aggregate results so that neither is pushed below
+    # the aggregate and neither aggregate column is pruned: the two branches then share
+    # one scan and one shuffle (a reused exchange).  hits > 0 implies a valid line and
+    # so a non-null client; n_records >= hits always holds.
+    flagged = counts.where((F.col("hits") > F.lit(max_hits)) & (F.col("hits") > 0)
+                           & (F.col("n_records") >= F.col("hits")))
     return flagged.join(passing, on=by, how="left_semi").select(*by, "ip", "hits")
 
 

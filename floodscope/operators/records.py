@@ -25,9 +25,16 @@ def line(df: DataFrame | None = None) -> Column:
 
 
 def distinct_records(messages: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per record identity, with the given (possibly derived) columns."""
+    """One row per record identity, with the given (possibly derived) columns.
+
+    Stored rows sharing an identity are identical copies, so every column derived from
+    them is equal too and a plain ``distinct`` over identity plus derived columns keeps
+    exactly one row per record.  It plans as a hash aggregate with a map-side partial
+    step, unlike ``dropDuplicates`` on a subset, whose ``first()`` buffers force a
+    sort-based aggregate.
+    """
     cols = [F.col(c) if isinstance(c, str) else c for c in columns]
-    return messages.select(*IDENTITY, *cols).dropDuplicates(IDENTITY)
+    return messages.select(*IDENTITY, *cols).distinct()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -50,7 +57,7 @@ def valid_records(messages: DataFrame, fields: tuple[str, ...] = ("ip",),
     text = line()
     return (messages.where(al.is_valid(text))
             .select(*IDENTITY, *extra, *al.typed_fields(text, fields))
-            .dropDuplicates(IDENTITY))
+            .distinct())
 
 
 def parse_records(messages: DataFrame) -> DataFrame:
@@ -64,7 +71,7 @@ def reject_records(messages: DataFrame) -> DataFrame:
     return (messages.select(*IDENTITY, text.alias("value"))
             .select(*IDENTITY, "value", al.reject_reason("value").alias("reason"))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(IDENTITY))
+            .distinct())
 
 
 def with_log_time(parsed: DataFrame, timestamp: str = "timestamp") -> DataFrame:
