@@ -15,20 +15,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from floodscope.session import checkpointed
+
 
 def min_label_components(edges: DataFrame, node: str, via: str, max_rounds: int = 1000) -> DataFrame:
     """(node, label): label is the smallest node of its component through ``via``.
 
     ``edges`` holds distinct (node, via) pairs; nodes compare as binary UTF-8.
     """
-    e = edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct().checkpoint()
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
+    e = checkpointed(edges.select(F.col(node).alias("n"), F.col(via).alias("v")).distinct())
+    labels = checkpointed(e.select("n").distinct().withColumn("label", F.col("n")))
     for _ in range(max_rounds):
         via_label = (e.join(labels, "n").groupBy("v").agg(F.min("label").alias("vl")))
-        new = (e.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("nl"))
-               .join(labels, "n")
-               .select("n", F.least("label", "nl").alias("label"))
-               .checkpoint())
+        new = checkpointed(e.join(via_label, "v").groupBy("n").agg(F.min("vl").alias("nl"))
+                           .join(labels, "n")
+                           .select("n", F.least("label", "nl").alias("label")))
         changed = new.join(labels.withColumnRenamed("label", "old"), "n") \
             .where(F.col("label") != F.col("old")).limit(1).count()
         labels = new

@@ -12,7 +12,7 @@ from floodscope.operators.sessions import gap_groups
 from floodscope.plans import batches
 from floodscope.plans import sql_fragments as q
 from floodscope.plans.labels import LABEL_LATEST_PER_CLIENT_SQL, latest_labels
-from floodscope.session import work_dir
+from floodscope.session import checkpointed, work_dir
 from floodscope.sinks.upsert import merge_by_key
 
 INTERVAL = batches.INTERVAL
@@ -62,7 +62,7 @@ def flagged_client_registry_upsert(spark: SparkSession, root: str, out_dir: str
     merge order.
     """
     out_dir = out_dir or work_dir(spark, "flagged-registry")
-    alerts = batches.flood_alerts(spark, root, min_records=min_records, max_hits=max_hits).checkpoint()
+    alerts = checkpointed(batches.flood_alerts(spark, root, min_records=min_records, max_hits=max_hits))
     slice_of = F.pmod(F.floor(F.unix_seconds("batch_start") / F.lit(INTERVAL)), F.lit(n_slices))
     order = list(reversed(range(n_slices))) + [n_slices - 1]
     table = None

@@ -16,7 +16,7 @@ from floodscope.functions.topics import in_family
 from floodscope.operators import detection as det
 from floodscope.operators.records import IDENTITY, distinct_records, line
 from floodscope.plans import sql_fragments as q
-from floodscope.session import work_dir
+from floodscope.session import checkpointed, work_dir
 from floodscope.sinks.alerts import read_alert_dirs, write_alert_dirs
 from floodscope.sources.tables import topic_messages
 
@@ -109,7 +109,7 @@ def detect_floods_per_batch(spark: SparkSession, root: str, family: str = FAMILY
     folder under ``<out_dir>/alerts``.  Returns (batch_start, ip, hits).
     """
     out_dir = out_dir or work_dir(spark, "flood-detector")
-    alerts = flood_alerts(spark, root, family, interval, min_records, max_hits).checkpoint()
+    alerts = checkpointed(flood_alerts(spark, root, family, interval, min_records, max_hits))
     quarantined_lines(spark, root, family, interval, min_records) \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     write_alert_dirs(alerts, f"{out_dir}/alerts", interval)

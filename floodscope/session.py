@@ -72,3 +72,13 @@ def list_dirs(path: str) -> list[str]:
     """Names of sub-folders of a local folder (used only by tests and sinks' checks)."""
     p = local_path(path)
     return sorted(d for d in os.listdir(p) if os.path.isdir(os.path.join(p, d)))
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed it, unlike
+    a local checkpoint or a cache.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
