@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from floodscope.functions.times import bucket_number, utc_day
 from floodscope.operators import records as rec
 from floodscope.plans import sql_fragments as q
-from floodscope.session import work_dir
+from floodscope.session import checkpointed, work_dir
 from floodscope.sinks.upsert import merge_by_key
 from floodscope.sources.tables import topic_messages
 
@@ -16,31 +16,46 @@ ARCHIVE_SCHEMA = ("partition int, offset bigint, timestamp timestamp, key binary
                   "topic string, day date")
 
 
-def write_archive(messages: DataFrame, archive: str) -> None:
+def write_archive(spark: SparkSession, messages: DataFrame, archive: str) -> None:
     """De-duplicate records and write them partitioned by topic and UTC day.
 
-    Dynamic partition overwrite replaces only the (topic, day) partitions present in
-    the input, and each written partition holds every record of that (topic, day)
-    from the input, so rerunning on the same or overlapping input leaves the same
-    archive.  Rows are clustered by (topic, day) before the write so each partition
-    gets few files.
+    The (topic, day) partitions the input touches are rebuilt as the union of what they
+    already hold and the incoming records, then replaced with dynamic partition
+    overwrite; all other partitions stay as they are.  Rerunning on the same, a
+    partial or an overlapping input therefore leaves every record exactly once.  The
+    union is checkpointed before the overwrite because Spark cannot overwrite files it
+    is still reading.  The ``rebalance`` hint clusters rows by (topic, day) so each
+    partition gets few files, and lets adaptive execution split a (topic, day) that
+    holds a large share of the records over several tasks instead of one.
     """
-    recs = (rec.dedupe_messages(messages)
-            .select("partition", "offset", "timestamp", "key", "value", "topic",
-                    utc_day("timestamp").alias("day")))
-    (recs.repartition("topic", "day")
+    incoming = (rec.dedupe_messages(messages)
+                .select("partition", "offset", "timestamp", "key", "value", "topic",
+                        utc_day("timestamp").alias("day")))
+    existing = _read_archive(spark, archive)
+    if existing is not None:
+        touched = incoming.select("topic", "day").distinct()
+        kept = existing.join(touched, ["topic", "day"], "left_semi").select(*incoming.columns)
+        incoming = checkpointed(kept.unionByName(incoming).distinct())
+    (incoming.hint("rebalance", "topic", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "day").parquet(archive))
 
 
+def _read_archive(spark: SparkSession, archive: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
+    except Exception:
+        return None
+
+
 def archive_messages_by_day(spark: SparkSession, root: str, out_dir: str | None = None,
                             rerun: bool = True) -> DataFrame:
     """Compact the topic records into a de-duplicated archive by topic and day."""
     archive = f"{out_dir or work_dir(spark, 'archive')}/messages"
     msgs = topic_messages(spark, root)
-    write_archive(msgs, archive)
+    write_archive(spark, msgs, archive)
     if rerun:
-        write_archive(msgs, archive)
+        write_archive(spark, msgs, archive)
     return (spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
             .select("topic", "day", "partition", "offset", "timestamp", "key", "value"))
 

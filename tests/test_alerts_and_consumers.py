@@ -97,3 +97,21 @@ def test_botnet_groups_equal_brute_force_components(spark):
     pairs = rows_of_duck(duck(folder), f"SELECT ip, batch_start FROM ({b.flood_alerts_sql(300, 20)})")
     assert len(got) > 0
     assert_same_rows(got, _components(pairs))
+
+
+def test_archive_keeps_every_record_once_over_overlapping_runs(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from floodscope.sources.tables import topic_messages
+
+    root = sf_dir("odd")
+    msgs = topic_messages(spark, root)
+    archive = f"{scratch}/archive"
+    # Two overlapping slices of arrival time, then a slice cut in the middle of a day.
+    st.write_archive(spark, msgs.where(F.col("timestamp") < F.lit("2024-06-05 12:00:00")), archive)
+    st.write_archive(spark, msgs.where(F.col("timestamp") >= F.lit("2024-06-03 06:00:00")), archive)
+    st.write_archive(spark, msgs.where(F.col("timestamp").between("2024-06-04 08:00:00", "2024-06-04 09:00:00")),
+                     archive)
+    got = rows_of_spark(spark.read.parquet(archive).select("topic", "day", "partition", "offset", "timestamp",
+                                                           "key", "value"))
+    assert_same_rows(got, rows_of_duck(duck(root), st.ARCHIVE_MESSAGES_BY_DAY_SQL))
