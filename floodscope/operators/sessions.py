@@ -62,10 +62,12 @@ def gap_groups(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
     rows = rows.join(chunk_prev, part)
     prev = F.coalesce(F.col("__prev"), F.col("__prev_chunk_max"))
     rows = rows.withColumn("__start", prev.isNull() | (F.col("__us") - prev > F.lit(gap_us)))
+    # A range frame: rows tied on time see each other, whichever of them the sort put
+    # first and whichever of them the lag above marked as the start.
     rows = rows.withColumn(
         "__local_start",
         F.max(F.when(F.col("__start"), F.col("__us")))
-        .over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .over(in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
 
     last_start = rows.groupBy(*part).agg(
         F.max(F.when(F.col("__start"), F.col("__us"))).alias("__last_start"))
