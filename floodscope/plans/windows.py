@@ -109,12 +109,18 @@ FROM t WHERE start_us IN (SELECT start_us FROM busy) GROUP BY start_us, ip HAVIN
 DETECT_FLOODS_EVENT_WINDOWS_SQL = _event_windows_sql(WINDOW, MIN_RECORDS, MAX_HITS)
 DETECT_FLOODS_SLIDING_WINDOWS_SQL = _sliding_windows_sql(60, 20, MIN_RECORDS, MAX_HITS)
 
-DETECT_FLOODS_IN_LOG_TREE_SQL = f"""
+def log_tree_windows_sql(size: int = WINDOW, min_records: int = MIN_RECORDS, max_hits: int = MAX_HITS) -> str:
+    return f"""
 WITH l AS (SELECT value FROM ({SHIP_LOG_TREE_SQL})
            WHERE {q.family_sql('topic', FAMILY)} AND {q.valid_sql('value')}),
-t AS (SELECT {q.floor_ts_sql('event_time', WINDOW)} AS window_start, ip FROM (
+t AS (SELECT {q.floor_ts_sql('event_time', size)} AS window_start, ip FROM (
         SELECT {q.field_sql('value', 1)} AS ip, {q.log_time_sql(q.field_sql('value', 4))} AS event_time FROM l)
       WHERE event_time IS NOT NULL),
-busy AS (SELECT window_start FROM t GROUP BY 1 HAVING count(*) >= {MIN_RECORDS})
+busy AS (SELECT window_start FROM t GROUP BY 1 HAVING count(*) >= {min_records})
 SELECT window_start, ip, count(*) AS hits FROM t WHERE window_start IN (SELECT window_start FROM busy)
-GROUP BY 1, 2 HAVING count(*) > {MAX_HITS}"""
+GROUP BY 1, 2 HAVING count(*) > {max_hits}"""
+
+
+event_windows_sql = _event_windows_sql
+sliding_windows_sql = _sliding_windows_sql
+DETECT_FLOODS_IN_LOG_TREE_SQL = log_tree_windows_sql()
