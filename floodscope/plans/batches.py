@@ -306,24 +306,32 @@ t AS (SELECT batch_start, count(*) AS n_records FROM r GROUP BY 1)
 SELECT r.batch_start, reason, count(*) AS n_rejects, any_value(t.n_records) AS n_records
 FROM r JOIN t USING (batch_start) WHERE reason IS NOT NULL GROUP BY 1, 2"""
 
-ATTACK_SHARE_PER_BATCH_SQL = f"""
+def attack_share_sql(min_records: int = MIN_RECORDS, max_hits: int = MAX_HITS) -> str:
+    return f"""
 WITH r AS ({_FAMILY_RECORDS}),
 t AS (SELECT batch_start, count(*) AS n_records, count(*) FILTER (WHERE valid) AS n_valid
-      FROM r GROUP BY 1 HAVING count(*) >= {MIN_RECORDS}),
+      FROM r GROUP BY 1 HAVING count(*) >= {min_records}),
 f AS (SELECT batch_start, count(*) AS n_flagged, sum(hits) AS flagged_hits
-      FROM (SELECT batch_start, ip, count(*) AS hits FROM r WHERE valid GROUP BY 1, 2 HAVING count(*) > {MAX_HITS})
+      FROM (SELECT batch_start, ip, count(*) AS hits FROM r WHERE valid GROUP BY 1, 2 HAVING count(*) > {max_hits})
       GROUP BY 1)
 SELECT t.batch_start, n_records, n_valid, coalesce(n_flagged, 0) AS n_flagged,
        CAST(coalesce(flagged_hits, 0) AS BIGINT) AS flagged_hits,
        CASE WHEN n_valid > 0 THEN coalesce(flagged_hits, 0) / n_valid END AS flagged_share
 FROM t LEFT JOIN f USING (batch_start)"""
 
-SUBNET_FLOODS_SQL = f"""
+
+ATTACK_SHARE_PER_BATCH_SQL = attack_share_sql()
+
+def subnet_floods_sql(min_records: int = MIN_RECORDS, max_subnet_hits: int = 200) -> str:
+    return f"""
 WITH r AS ({_FAMILY_RECORDS}),
-busy AS (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {MIN_RECORDS}),
+busy AS (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {min_records}),
 v AS (SELECT batch_start, ip, regexp_extract(ip, '{IPV4_PATTERN}', ['a', 'b', 'c', 'd']) AS p FROM r
       WHERE valid AND regexp_full_match(ip, '{IPV4_PATTERN}')),
 n AS (SELECT batch_start, ip, CAST(p.a AS INT) AS a, CAST(p.b AS INT) AS b, CAST(p.c AS INT) AS c, CAST(p.d AS INT) AS d FROM v)
 SELECT batch_start, a || '.' || b || '.' || c || '.0/24' AS subnet, count(*) AS hits, count(DISTINCT ip) AS n_clients
 FROM n WHERE a <= 255 AND b <= 255 AND c <= 255 AND d <= 255 AND batch_start IN (SELECT batch_start FROM busy)
-GROUP BY 1, 2 HAVING count(*) > 200"""
+GROUP BY 1, 2 HAVING count(*) > {max_subnet_hits}"""
+
+
+SUBNET_FLOODS_SQL = subnet_floods_sql()

@@ -53,3 +53,16 @@ def test_alert_folders_one_file_each_and_replay_safe(spark, scratch):
 def test_alert_folders_empty_when_nothing_alerts(spark, scratch):
     df = b.write_alert_directories(spark, sf_dir("sf0.01"), out_dir=scratch)
     assert df.count() == 0
+
+
+# Lower thresholds make sf0.1 batches pass, so these reports have rows to compare.
+def test_attack_share_with_low_thresholds(spark):
+    got = compare_with_sql(spark, b.attack_share_per_batch, b.attack_share_sql(300, 20), sf_dir("sf0.1"),
+                           min_records=300, max_hits=20)
+    assert any(r[3] > 0 for r in got)
+
+
+def test_subnet_floods_with_low_thresholds(spark):
+    got = compare_with_sql(spark, b.subnet_floods, b.subnet_floods_sql(300, 40), sf_dir("sf0.1"),
+                           min_records=300, max_subnet_hits=40)
+    assert got
