@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodscope.functions.times import utc_day
-from floodscope.operators.graph import min_label_components
+from floodscope.operators.graph import connected_components
 from floodscope.operators.sessions import gap_groups
 from floodscope.plans import batches
 from floodscope.plans import sql_fragments as q
@@ -87,11 +87,14 @@ def _combine_registry(old: DataFrame, new: DataFrame) -> DataFrame:
 def botnet_groups(spark: SparkSession, root: str, max_hits: int = 20,
                   min_records: int = MIN_RECORDS) -> DataFrame:
     """Flagged clients grouped into botnets linked by shared alerting batches."""
-    alerts = (batches.flood_alerts(spark, root, min_records=min_records, max_hits=max_hits)
-              .select("ip", "batch_start"))
-    labels = min_label_components(alerts, "ip", "batch_start")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("ip", F.col("label").alias("group_id"), "group_size")
+    alerts = checkpointed(batches.flood_alerts(spark, root, min_records=min_records, max_hits=max_hits)
+                          .select("ip", "batch_start"))
+    # One link per client to the smallest client of its batch, not one per pair.
+    first = alerts.groupBy("batch_start").agg(F.min("ip").alias("first_ip"))
+    groups = connected_components(alerts.join(first, "batch_start"), "ip", "first_ip")
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("ip"), F.col("component").alias("group_id"),
+                                                  "group_size")
 
 
 def alert_precision_against_labels(spark: SparkSession, root: str, min_records: int = MIN_RECORDS,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,25 +54,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/floodscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be listed with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def list_dirs(path: str) -> list[str]:
-    """Names of sub-folders of a local folder (used only by tests and sinks' checks)."""
-    p = local_path(path)
-    return sorted(d for d in os.listdir(p) if os.path.isdir(os.path.join(p, d)))
-
-
 def checkpointed(df):
     """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
 
