@@ -51,10 +51,11 @@ def batch_volume(spark: SparkSession, root: str, family: str = FAMILY,
 def gate_on_volume(spark: SparkSession, root: str, family: str = FAMILY,
                    interval: int = INTERVAL, min_records: int = MIN_RECORDS) -> DataFrame:
     """Records of batches holding at least ``min_records`` records, with decoded lines."""
-    recs = distinct_records(family_messages(spark, root, family),
-                            floor_to("timestamp", interval).alias("batch_start"),
-                            line().alias("value"))
-    return det.gate(recs, BY, min_records).select("batch_start", *IDENTITY, "value")
+    start = floor_to("timestamp", interval).alias("batch_start")
+    busy = batch_volume(spark, root, family, interval).where(F.col("n_records") >= F.lit(min_records))
+    lines = family_messages(spark, root, family).select(*IDENTITY, start, line().alias("value"))
+    # Lines of quiet batches are gone before the rest is de-duplicated.
+    return lines.join(busy, BY, "left_semi").distinct().select("batch_start", *IDENTITY, "value")
 
 
 def valid_batch_records(spark: SparkSession, root: str, family: str = FAMILY,
@@ -88,13 +89,12 @@ def quarantined_lines(spark: SparkSession, root: str, family: str = FAMILY,
                       interval: int = INTERVAL, min_records: int = MIN_RECORDS) -> DataFrame:
     """Rejected lines of batches that pass the gate: (batch_start, topic, partition,
     offset, value, reason)."""
-    recs = distinct_records(family_messages(spark, root, family),
-                            floor_to("timestamp", interval).alias("batch_start"),
-                            line().alias("line"))
+    reason = al.reject_reason(line())
+    # Only rejected lines travel as text; all others are counted without it.
+    recs = distinct_records(family_messages(spark, root, family), floor_to("timestamp", interval).alias("batch_start"),
+                            F.when(reason.isNotNull(), line()).alias("value"), reason.alias("reason"))
     busy = det.batch_volume(recs, BY).where(F.col("n_records") >= F.lit(min_records))
-    rejected = (recs.select("batch_start", *IDENTITY, F.col("line").alias("value"),
-                            al.reject_reason("line").alias("reason"))
-                .where(F.col("reason").isNotNull()))
+    rejected = recs.where(F.col("reason").isNotNull()).select("batch_start", *IDENTITY, "value", "reason")
     return rejected.join(busy.select(*BY), on=BY, how="left_semi")
 
 
@@ -110,8 +110,10 @@ def detect_floods_per_batch(spark: SparkSession, root: str, family: str = FAMILY
     """
     out_dir = out_dir or work_dir(spark, "flood-detector")
     alerts = checkpointed(flood_alerts(spark, root, family, interval, min_records, max_hits))
-    quarantined_lines(spark, root, family, interval, min_records) \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    # Only the days in this input are replaced; rejects of earlier runs stay.
+    quarantined_lines(spark, root, family, interval, min_records).withColumn("day", F.to_date("batch_start")) \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day") \
+        .parquet(f"{out_dir}/quarantine")
     write_alert_dirs(alerts, f"{out_dir}/alerts", interval)
     return alerts
 

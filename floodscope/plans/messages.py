@@ -10,6 +10,7 @@ from floodscope.functions.topics import in_family
 from floodscope.operators import records as rec
 from floodscope.operators.sessions import gap_groups
 from floodscope.plans import sql_fragments as q
+from floodscope.session import work_dir
 from floodscope.sources.tables import read_table, topic_messages
 
 FAMILY = "web"
@@ -43,13 +44,10 @@ def parse_access_logs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_malformed_lines(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Records whose line the grammar rejects, with the reason; optionally written as a
-    quarantine table under ``out_dir``."""
-    rejects = rec.reject_records(topic_messages(spark, root))
-    if out_dir:
-        rejects.write.mode("overwrite").parquet(out_dir)
-        return spark.read.parquet(out_dir)
-    return rejects
+    """Records whose line the grammar rejects, with the reason, written as a quarantine table."""
+    table = f"{out_dir or work_dir(spark, 'rejects')}/quarantine"
+    rec.reject_records(topic_messages(spark, root)).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
 
 
 def format_access_logs(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from floodscope.operators import records as rec
 from floodscope.plans import sql_fragments as q
 from floodscope.session import checkpointed, work_dir
 from floodscope.sinks.upsert import merge_by_key
-from floodscope.sources.tables import topic_messages
+from floodscope.sources.tables import read_stored, topic_messages
 
 ARCHIVE_SCHEMA = ("partition int, offset bigint, timestamp timestamp, key binary, value binary, "
                   "topic string, day date")
@@ -31,31 +31,18 @@ def write_archive(spark: SparkSession, messages: DataFrame, archive: str) -> Non
     incoming = (rec.dedupe_messages(messages)
                 .select("partition", "offset", "timestamp", "key", "value", "topic",
                         utc_day("timestamp").alias("day")))
-    existing = _read_archive(spark, archive)
-    if existing is not None:
-        touched = incoming.select("topic", "day").distinct()
-        kept = existing.join(touched, ["topic", "day"], "left_semi").select(*incoming.columns)
-        incoming = checkpointed(kept.unionByName(incoming).distinct())
+    touched = incoming.select("topic", "day").distinct()
+    kept = read_stored(spark, archive, ARCHIVE_SCHEMA).join(touched, ["topic", "day"], "left_semi")
+    incoming = checkpointed(kept.select(*incoming.columns).unionByName(incoming).distinct())
     (incoming.hint("rebalance", "topic", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "day").parquet(archive))
 
 
-def _read_archive(spark: SparkSession, archive: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
-    except Exception:
-        return None
-
-
-def archive_messages_by_day(spark: SparkSession, root: str, out_dir: str | None = None,
-                            rerun: bool = True) -> DataFrame:
+def archive_messages_by_day(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Compact the topic records into a de-duplicated archive by topic and day."""
     archive = f"{out_dir or work_dir(spark, 'archive')}/messages"
-    msgs = topic_messages(spark, root)
-    write_archive(spark, msgs, archive)
-    if rerun:
-        write_archive(spark, msgs, archive)
+    write_archive(spark, topic_messages(spark, root), archive)
     return (spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
             .select("topic", "day", "partition", "offset", "timestamp", "key", "value"))
 

@@ -24,3 +24,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def topic_messages(spark: SparkSession, root: str) -> DataFrame:
     """Message records in the source schema of Spark's Kafka reader."""
     return read_table(spark, root, "topic_messages")
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read an output folder that may not exist yet; only a missing folder counts as empty.
+
+    Any other failure to read is raised: taking it for an empty table would make the next
+    write replace or repeat what is stored.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

@@ -4,6 +4,7 @@ import pytest
 
 from floodscope.plans import log_tree as lt
 from floodscope.plans import windows as w
+from floodscope.sinks import topic_store
 from tests.conftest import assert_same_rows, compare_with_sql, rows_of_spark, sf_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -65,3 +66,22 @@ def test_log_tree_windows_with_low_thresholds(spark):
     got = compare_with_sql(spark, w.detect_floods_in_log_tree, w.log_tree_windows_sql(3600, 100, 10),
                            sf_dir("sf0.1"), min_records=100, max_hits=10)
     assert got
+
+
+def test_rerun_and_crash_ship_nothing_twice(spark, scratch, monkeypatch):
+    root, want = sf_dir("sf0.01"), rows_of_spark(lt.shipped_lines(spark, sf_dir("sf0.01")))
+    replace = topic_store._replace
+
+    def stop_before_ledger(df, path, *by):
+        if path.endswith("/sent"):
+            raise RuntimeError("stopped")
+        replace(df, path, *by)
+
+    monkeypatch.setattr(topic_store, "_replace", stop_before_ledger)
+    with pytest.raises(RuntimeError):
+        lt.ship_log_tree(spark, root, out_dir=scratch)
+    monkeypatch.undo()
+    for _ in range(2):
+        assert_same_rows(rows_of_spark(lt.ship_log_tree(spark, root, out_dir=scratch)), want)
+    records = topic_store.read_records(spark, f"{scratch}/topics")
+    assert records.select("topic", "partition", "offset").distinct().count() == len(want)

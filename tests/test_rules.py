@@ -73,7 +73,7 @@ def test_format_round_trip(spark):
 
 def test_log_time(spark):
     cases = [("05/Mar/2024:17:08:09 +0000", dt.datetime(2024, 3, 5, 17, 8, 9)),
-             ("21/Jul/2014:9:55:27 -0800", dt.datetime(2014, 7, 21, 17, 55, 27)),
+             ("17/Feb/2023:6:41:03 -0700", dt.datetime(2023, 2, 17, 13, 41, 3)),
              ("5/Mar/2024:7:08:09 +0530", dt.datetime(2024, 3, 5, 1, 38, 9)),
              ("31/Jun/2024:10:00:00 +0000", None), ("soon +0000", None),
              ("05/mar/2024:17:08:09 +0000", None), ("05/Mar/2024:24:00:00 +0000", None)]
