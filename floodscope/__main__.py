@@ -5,6 +5,11 @@
 
 The job is ``floodscope.plans.<module>.<function>``; ``--param`` values are parsed as
 int, float or text.  The session comes from ``spark-submit`` or is built locally.
+
+Two jobs run until they are stopped, and resume from ``<out>/_checkpoint``:
+
+    python -m floodscope ship --root /logs --out /data/topics
+    python -m floodscope detect --root /data/topics/records --out /data/floods --param family=web
 """
 
 from __future__ import annotations
@@ -12,7 +17,12 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
 from floodscope.session import build_session
+from floodscope.streaming import jobs
+from floodscope.streaming.sources import parquet_messages
 
 
 def _value(text: str):
@@ -24,20 +34,36 @@ def _value(text: str):
     return text
 
 
+def ship(spark: SparkSession, root: str, out: str, **params) -> StreamingQuery:
+    """Turn log files into topic records as they appear."""
+    return jobs.start_tree_to_topics(spark, root, out, f"{out}/_checkpoint", **params)
+
+
+def detect(spark: SparkSession, root: str, out: str, family: str = "web", **params) -> StreamingQuery:
+    """Report the clients that flood the topics of a family."""
+    return jobs.start_live_detector(parquet_messages(spark, root), family, out, f"{out}/_checkpoint", **params)
+
+
+SERVICES = {"ship": ship, "detect": detect}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="floodscope", description=__doc__.splitlines()[0])
-    parser.add_argument("job", help="module.function below floodscope.plans, e.g. traffic.top_clients_per_day")
-    parser.add_argument("--root", required=True, help="folder holding the input tables")
+    parser.add_argument("job", help="module.function below floodscope.plans, e.g. traffic.top_clients_per_day; ship or detect")
+    parser.add_argument("--root", required=True, help="folder holding the input tables, log files or topic records")
     parser.add_argument("--out", required=True, help="folder for the result (Parquet, overwritten)")
     parser.add_argument("--param", action="append", default=[], help="name=value passed to the job")
     parser.add_argument("--master", default=None, help="Spark master when not run by spark-submit")
     args = parser.parse_args(argv)
 
+    params = {k: _value(v) for k, v in (p.split("=", 1) for p in args.param)}
+    spark = build_session(args.master)
+    if args.job in SERVICES:
+        SERVICES[args.job](spark, args.root, args.out, **params).awaitTermination()
+        return
     module_name, func_name = args.job.rsplit(".", 1)
     job = getattr(importlib.import_module(f"floodscope.plans.{module_name}"), func_name)
-    params = dict(p.split("=", 1) for p in args.param)
-    spark = build_session(args.master)
-    result = job(spark, args.root, **{k: _value(v) for k, v in params.items()})
+    result = job(spark, args.root, **params)
     result.write.mode("overwrite").parquet(args.out)
 
 

@@ -1,70 +1,24 @@
-"""Bounded-memory summaries: distinct counts, heavy hitters and quantiles.
-
-* Distinct counts use Spark's HyperLogLog++ aggregate (``approx_count_distinct``),
-  whose per-group state is a fixed-size register array, merged across tasks.
-* Heavy hitters use Misra-Gries summaries: each task keeps at most ``capacity``
-  counters per group while it streams its Arrow batches, and the summaries are merged
-  by summing counters per (group, item) in an ordinary aggregate.  Every count is
-  underestimated by at most N / (capacity + 1) for a group of N items.
-* Quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``), which
-  returns input values whose rank error is at most N / accuracy.
-"""
+"""Bounded-memory summaries: heavy hitters of groups."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def misra_gries_partials(df: DataFrame, group: str, item: str, capacity: int) -> DataFrame:
-    """Per task, Misra-Gries counters per group: (group, item, count).
-
-    Memory per task is ``capacity`` counters per group plus one Arrow batch.
-    """
-    group_type = df.schema[group].dataType
-    schema = T.StructType([T.StructField(group, group_type), T.StructField(item, T.StringType()),
-                           T.StructField("count", T.LongType())])
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            batch_counts = pdf.groupby([group, item], sort=False, dropna=False).size()
-            for (g, it), c in batch_counts.items():
-                table = counters.setdefault(g, {})
-                table[it] = table.get(it, 0) + int(c)
-            for g, table in counters.items():
-                if len(table) > capacity:
-                    # Subtract the (capacity + 1)-th largest count from every counter
-                    # and drop the ones that reach zero: the Misra-Gries reduction.
-                    cut = sorted(table.values(), reverse=True)[capacity]
-                    counters[g] = {k: v - cut for k, v in table.items() if v > cut}
-        rows = [(g, it, c) for g, table in counters.items() for it, c in table.items()]
-        yield pd.DataFrame(rows, columns=[group, item, "count"])
-
-    return df.select(group, item).mapInPandas(summarize, schema)
 
 
 def heavy_hitters(df: DataFrame, group: str, item: str, share: float, error: float) -> DataFrame:
-    """Items holding more than ``share`` of their group's rows: (group, item, est).
+    """Items holding more than ``share`` of their group's rows: (group, item, est_hits).
 
     Every item above ``share`` is reported, none below ``share - error``, and each
-    estimate is within ``error`` times the group's size of the true count.
+    estimate is within ``error`` times the group's size of the true count.  One aggregate
+    keeps a frequent-items sketch per group, whose size depends on ``error`` alone: its
+    estimates are off by at most 3.5 / (tracked items) of the group.
     """
-    capacity = int(1.0 / error) + 1
-    totals = df.groupBy(group).agg(F.count(F.lit(1)).alias("__n"))
-    merged = (misra_gries_partials(df, group, item, capacity)
-              .groupBy(group, item).agg(F.sum("count").alias("__low")))
-    n = F.col("__n").cast("double")
-    # The true count lies in [low, low + error * N]; report the midpoint and keep items
-    # whose upper bound clears the share line and whose lower bound clears share - error.
-    est = F.col("__low") + F.lit(error / 2.0) * n
-    return (merged.join(totals, group)
-            .where(F.col("__low") > F.lit(share - error) * n)
-            .where(F.col("__low") + F.lit(error) * n > F.lit(share) * n)
-            .select(group, item, est.alias("est_hits")))
+    tracked = math.ceil(8 / error)
+    most = math.ceil(1 / (share - error))  # no more items can hold such a share
+    top = df.groupBy(group).agg(F.count("*").alias("n"), F.expr(f"approx_top_k({item}, {most}, {tracked})").alias("top"))
+    found = top.select(group, "n", F.explode("top").alias("t"))
+    return found.where(F.col("t.count") > F.lit(share - error / 2) * F.col("n")) \
+        .select(group, F.col("t.item").alias(item), F.col("t.count").cast("double").alias("est_hits"))

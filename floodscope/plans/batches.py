@@ -250,6 +250,23 @@ def subnet_floods(spark: SparkSession, root: str, family: str = FAMILY,
             .select("batch_start", "subnet", "hits", "n_clients"))
 
 
+def endpoint_flood_per_batch(spark: SparkSession, root: str, family: str = FAMILY, interval: int = INTERVAL,
+                             min_records: int = MIN_RECORDS, max_endpoint_hits: int = 200) -> DataFrame:
+    """Paths with more than ``max_endpoint_hits`` requests in a passing batch, from however
+    many clients: (batch_start, path, hits, n_clients).  A path ends before the first '?'."""
+    valid = al.is_valid(line())
+    recs = distinct_records(family_messages(spark, root, family), floor_to("timestamp", interval).alias("batch_start"),
+                            F.when(valid, al.field(line(), "ip")).alias("ip"),
+                            F.when(valid, F.substring_index(al.field(line(), "endpoint"), "?", 1)).alias("path"))
+    # One row per client and path serves the gate and both counts.
+    counts = recs.groupBy("batch_start", "path", "ip").agg(F.count("*").alias("n"))
+    busy = counts.groupBy("batch_start").agg(F.sum("n").alias("n_records")).where(F.col("n_records") >= min_records)
+    paths = counts.where(F.col("path").isNotNull()).groupBy("batch_start", "path") \
+        .agg(F.sum("n").alias("hits"), F.count("*").alias("n_clients"))
+    return paths.where(F.col("hits") > max_endpoint_hits).join(busy, BY, "left_semi") \
+        .select("batch_start", "path", "hits", "n_clients")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what the default-parameter jobs return.
 # ---------------------------------------------------------------------------
@@ -337,3 +354,14 @@ GROUP BY 1, 2 HAVING count(*) > {max_subnet_hits}"""
 
 
 SUBNET_FLOODS_SQL = subnet_floods_sql()
+
+
+def endpoint_flood_sql(min_records: int = MIN_RECORDS, max_endpoint_hits: int = 200) -> str:
+    return f"""
+WITH r AS ({_FAMILY_RECORDS})
+SELECT batch_start, split_part({q.field_sql('line', 6)}, '?', 1) AS path, count(*) AS hits, count(DISTINCT ip) AS n_clients
+FROM r WHERE valid AND batch_start IN (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {min_records})
+GROUP BY 1, 2 HAVING count(*) > {max_endpoint_hits}"""
+
+
+ENDPOINT_FLOOD_PER_BATCH_SQL = endpoint_flood_sql()

@@ -66,3 +66,9 @@ def test_subnet_floods_with_low_thresholds(spark):
     got = compare_with_sql(spark, b.subnet_floods, b.subnet_floods_sql(300, 40), sf_dir("sf0.1"),
                            min_records=300, max_subnet_hits=40)
     assert got
+
+
+def test_endpoint_floods_with_low_thresholds(spark):
+    got = compare_with_sql(spark, b.endpoint_flood_per_batch, b.endpoint_flood_sql(300, 20), sf_dir("sf0.1"),
+                           min_records=300, max_endpoint_hits=20)
+    assert got
