@@ -6,10 +6,11 @@
 The job is ``floodscope.plans.<module>.<function>``; ``--param`` values are parsed as
 int, float or text.  The session comes from ``spark-submit`` or is built locally.
 
-Two jobs run until they are stopped, and resume from ``<out>/_checkpoint``:
+These jobs run until they are stopped, and resume from ``<out>/_checkpoint``:
 
     python -m floodscope ship --root /logs --out /data/topics
-    python -m floodscope detect --root /data/topics/records --out /data/floods --param family=web
+    python -m floodscope watch --root /data/topics --out /data/floods --param family=web
+    python -m floodscope detect --root /data/topics/records --out /data/live --param family=web
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from floodscope.session import build_session
 from floodscope.streaming import jobs
-from floodscope.streaming.sources import parquet_messages
+from floodscope.streaming.sources import parquet_messages, stored_messages
 
 
 def _value(text: str):
@@ -44,12 +45,17 @@ def detect(spark: SparkSession, root: str, out: str, family: str = "web", **para
     return jobs.start_live_detector(parquet_messages(spark, root), family, out, f"{out}/_checkpoint", **params)
 
 
-SERVICES = {"ship": ship, "detect": detect}
+def watch(spark: SparkSession, root: str, out: str, family: str = "web", **params) -> StreamingQuery:
+    """Report the clients that flood the shipped topics, in batches of the records' own time."""
+    return jobs.start_record_time_detector(stored_messages(spark, root), family, out, f"{out}/_checkpoint", **params)
+
+
+SERVICES = {"ship": ship, "detect": detect, "watch": watch}
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="floodscope", description=__doc__.splitlines()[0])
-    parser.add_argument("job", help="module.function below floodscope.plans, e.g. traffic.top_clients_per_day; ship or detect")
+    parser.add_argument("job", help="module.function below floodscope.plans, e.g. traffic.top_clients_per_day; ship, watch or detect")
     parser.add_argument("--root", required=True, help="folder holding the input tables, log files or topic records")
     parser.add_argument("--out", required=True, help="folder for the result (Parquet, overwritten)")
     parser.add_argument("--param", action="append", default=[], help="name=value passed to the job")

@@ -82,7 +82,11 @@ def detect(records: DataFrame, by: list[str], min_records: int, max_hits: int) -
     Rejected lines count toward the gate but never as hits.  Batches carry nothing
     over: each is judged only on its own records.
     """
-    counts = batch_client_counts(records, by)
+    return flag_counts(batch_client_counts(records, by), by, min_records, max_hits)
+
+
+def flag_counts(counts: DataFrame, by: list[str], min_records: int, max_hits: int) -> DataFrame:
+    """The flood rule on the counts of ``batch_client_counts``."""
     passing = (batch_totals(counts, by)
                .where(F.col("n_records") >= F.lit(min_records))
                .select(*by))

@@ -1,79 +1,33 @@
-"""Gap-based grouping (sessions, flood episodes, producer-retry runs) without hot groups.
+"""Gap-based grouping: sessions, flood episodes, runs of producer retries.
 
 Rows of one key, ordered by time, form a group while each follows the previous one by
-at most ``gap_seconds``; equal timestamps always share a group.  A plain window over
-the key would send all rows of a busy client to one task, so the work is split by key
-and time chunk instead:
-
-1. within each (key, chunk) a window finds each row's predecessor;
-2. a small per-(key, chunk) table carries the last timestamp of the previous non-empty
-   chunk, for the first row of each chunk;
-3. rows that start a group are marked, and a second small per-chunk table carries the
-   latest group start forward into chunks that begin mid-group.
-
-The windows over chunks run on one row per (key, chunk), bounded by the time span
-divided by the chunk length, however many rows a key holds.  Joins between rows and
-the chunk tables are keyed by (key, chunk), the partitioning the row windows already
-have, so the large side is shuffled once.
+at most the gap.  Rows in one time bucket as long as the gap always share a group, so
+they are first summed up to one row per key and bucket, with a map-side partial step.
+Only these few rows, bounded by the time span divided by the gap, pass through a window
+per key, however many rows a busy key has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 MICROS = 1_000_000
 
 
-def _fill_nulls(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
-    """Make key columns null-free (plus null flags) so joins on them stay equi-joins."""
-    out_keys = []
-    types = {f.name: f.dataType for f in df.schema.fields}
-    for k in keys:
-        dtype = types[k]
-        if isinstance(dtype, T.BinaryType):
-            default = F.lit(bytearray())
-        elif isinstance(dtype, T.StringType):
-            default = F.lit("")
-        else:
-            default = F.lit(0).cast(dtype)
-        df = (df.withColumn(f"__{k}_isnull", F.col(k).isNull())
-              .withColumn(f"__{k}_filled", F.coalesce(F.col(k), default)))
-        out_keys += [f"__{k}_filled", f"__{k}_isnull"]
-    return df, out_keys
-
-
-def gap_groups(df: DataFrame, keys: list[str], ts: str, gap_seconds: float,
-               chunk_seconds: int | None = None) -> DataFrame:
-    """Add ``group_start``: the timestamp of the first row of each row's gap group."""
-    gap_us = int(round(gap_seconds * MICROS))
-    chunk_us = int(chunk_seconds or max(600, int(gap_seconds))) * MICROS
-    rows, k = _fill_nulls(df, keys)
-    rows = (rows.withColumn("__us", F.unix_micros(F.col(ts)))
-            .withColumn("__chunk", F.floor(F.col("__us") / F.lit(chunk_us)).cast("bigint")))
-    part = k + ["__chunk"]
-    in_chunk = Window.partitionBy(*part).orderBy("__us")
-    rows = rows.withColumn("__prev", F.lag("__us").over(in_chunk))
-
-    chunk_max = rows.groupBy(*part).agg(F.max("__us").alias("__chunk_max"))
-    by_chunk = Window.partitionBy(*k).orderBy("__chunk")
-    chunk_prev = chunk_max.select(*part, F.lag("__chunk_max").over(by_chunk).alias("__prev_chunk_max"))
-    rows = rows.join(chunk_prev, part)
-    prev = F.coalesce(F.col("__prev"), F.col("__prev_chunk_max"))
-    rows = rows.withColumn("__start", prev.isNull() | (F.col("__us") - prev > F.lit(gap_us)))
-    # A range frame: rows tied on time see each other, whichever of them the sort put
-    # first and whichever of them the lag above marked as the start.
-    rows = rows.withColumn(
-        "__local_start",
-        F.max(F.when(F.col("__start"), F.col("__us")))
-        .over(in_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    last_start = rows.groupBy(*part).agg(
-        F.max(F.when(F.col("__start"), F.col("__us"))).alias("__last_start"))
-    carried = last_start.select(
-        *part, F.max("__last_start").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("__carried_start"))
-    rows = rows.join(carried, part)
-    start = F.coalesce(F.col("__local_start"), F.col("__carried_start"))
-    return rows.select(*df.columns, F.timestamp_micros(start).alias("group_start"))
+def gap_groups(df: DataFrame, keys: list[str], ts: str, gap_seconds: float, sums: dict[str, Column | str] | None = None,
+               least: dict[str, Column | str] | None = None) -> DataFrame:
+    """One row per group: the keys, group_start, group_end (its first and last time), and
+    the named ``sums`` and ``least`` values over its rows.  Null keys are keys like others."""
+    gap = round(gap_seconds * MICROS)
+    sums, least = sums or {}, least or {}
+    buckets = df.groupBy(*keys, F.floor(F.unix_micros(ts) / max(gap, 1)).alias("__bucket")).agg(
+        F.min(ts).alias("group_start"), F.max(ts).alias("group_end"),
+        *[F.sum(value).alias(name) for name, value in sums.items()], *[F.min(value).alias(name) for name, value in least.items()])
+    in_order = Window.partitionBy(*keys).orderBy("__bucket")
+    previous = F.unix_micros(F.lag("group_end").over(in_order))
+    starts = F.coalesce(F.unix_micros("group_start") - previous > gap, F.lit(True))
+    numbered = buckets.withColumn("__starts", starts.cast("int")).withColumn("__group", F.sum("__starts").over(in_order))
+    return numbered.groupBy(*keys, "__group").agg(
+        F.min("group_start").alias("group_start"), F.max("group_end").alias("group_end"),
+        *[F.sum(name).alias(name) for name in sums], *[F.min(name).alias(name) for name in least]).drop("__group")

@@ -3,10 +3,13 @@ flagged clients, botnets and agreement with analyst labels."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodscope.functions.times import utc_day
+from floodscope.operators import detection as det
 from floodscope.operators.graph import connected_components
 from floodscope.operators.sessions import gap_groups
 from floodscope.plans import batches
@@ -38,14 +41,10 @@ def flood_episodes(spark: SparkSession, root: str, interval: int = INTERVAL,
     """Each client's alerts in consecutive batches merged into one episode."""
     alerts = batches.flood_alerts(spark, root, interval=interval, min_records=min_records,
                                   max_hits=max_hits)
-    grouped = gap_groups(alerts, keys=["ip"], ts="batch_start", gap_seconds=interval,
-                         chunk_seconds=3600)
-    return (grouped.groupBy("ip", "group_start")
-            .agg(F.max("batch_start").alias("last"), F.count(F.lit(1)).alias("n_batches"),
-                 F.sum("hits").alias("total_hits"))
-            .select("ip", F.col("group_start").alias("episode_start"),
-                    (F.col("last") + F.make_interval(secs=F.lit(interval))).alias("episode_end"),
-                    "n_batches", F.col("total_hits").cast("bigint").alias("total_hits")))
+    episodes = gap_groups(alerts, ["ip"], "batch_start", interval, sums={"n_batches": F.lit(1), "total_hits": "hits"})
+    return episodes.select("ip", F.col("group_start").alias("episode_start"),
+                           (F.col("group_end") + F.make_interval(secs=F.lit(interval))).alias("episode_end"),
+                           "n_batches", "total_hits")
 
 
 REGISTRY_SCHEMA = "ip string, first_flagged timestamp, last_flagged timestamp, batches array<timestamp>"
@@ -115,6 +114,39 @@ def alert_precision_against_labels(spark: SparkSession, root: str, min_records:
                       "n_missed_bots")
 
 
+def flood_rule_backtest(spark: SparkSession, root: str, intervals: tuple[int, ...] = (20, 60, 300),
+                        gates: tuple[int, ...] = (500, 1500), thresholds: tuple[int, ...] = (20, 50, 100)) -> DataFrame:
+    """What the flood rule would have flagged under each combination of settings.
+
+    Records are counted once, per client and the longest slice of time that all
+    ``intervals`` are made of; every setting works on these counts.
+    """
+    counts = det.batch_client_counts(batches.batch_records(spark, root, interval=math.gcd(*intervals)), batches.BY)
+
+    def each(name: str, values: tuple[int, ...]) -> Column:
+        return F.explode(F.array(*map(F.lit, values))).alias(name)
+
+    setting, batch = ["interval_seconds", "min_records", "max_hits"], ["interval_seconds", "batch"]
+    counts = checkpointed(
+        counts.select(each("interval_seconds", intervals), "*")
+        .groupBy("interval_seconds", F.floor(F.unix_seconds("batch_start") / F.col("interval_seconds")).alias("batch"), "ip")
+        .agg(F.sum("n_records").alias("n_records"), F.sum("hits").alias("hits")))
+    passing = counts.groupBy(*batch).agg(F.sum("n_records").alias("n_records")) \
+        .select(*batch, "n_records", each("min_records", gates)).where("n_records >= min_records").drop("n_records")
+    alerts = counts.where(F.col("hits") > min(thresholds)).select(*batch, "ip", "hits", each("max_hits", thresholds)) \
+        .where("hits > max_hits").join(passing, batch)
+    clients = alerts.groupBy(*setting, "ip").agg(F.count("*").alias("n")) \
+        .join(latest_labels(spark, root).select("ip", "label"), "ip", "left")
+    found = clients.groupBy(*setting).agg(
+        F.sum("n").alias("n_alerts"), F.count("*").alias("n_clients"),
+        F.count_if(F.col("label") == 1).alias("n_bots"), F.count_if(F.col("label") == 0).alias("n_benign"))
+    settings = spark.range(1).select(each("interval_seconds", intervals)).select("*", each("min_records", gates)) \
+        .select("*", each("max_hits", thresholds))
+    n_passing = passing.groupBy("interval_seconds", "min_records").agg(F.count("*").alias("n_passing"))
+    return settings.join(n_passing, ["interval_seconds", "min_records"], "left").join(found, setting, "left") \
+        .select(*setting, "n_passing", "n_alerts", "n_clients", "n_bots", "n_benign").fillna(0)
+
+
 def busiest_batches_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The arrival batch(es) with the most records on each UTC day, ties kept."""
     vol = batches.batch_volume(spark, root).withColumn("day", utc_day("batch_start"))
@@ -187,6 +219,20 @@ SELECT (SELECT count(*) FROM f) AS n_flagged,
        (SELECT count(*) FROM l WHERE label = 1 AND ip NOT IN (SELECT ip FROM f)) AS n_missed_bots"""
 
 
+def flood_rule_backtest_sql(intervals: tuple[int, ...] = (20, 60, 300), gates: tuple[int, ...] = (500, 1500),
+                            thresholds: tuple[int, ...] = (20, 50, 100)) -> str:
+    return f"""
+WITH s AS (SELECT unnest({[*intervals]}) AS i), g AS (SELECT unnest({[*gates]}) AS g), t AS (SELECT unnest({[*thresholds]}) AS t),
+r AS (SELECT i, epoch_us(batch_start) // (i * 1000000) AS b, ip, valid FROM ({batches.FAMILY_RECORDS_SQL}), s),
+p AS (SELECT i, g, b FROM (SELECT i, b, count(*) AS n FROM r GROUP BY i, b), g WHERE n >= g),
+a AS (SELECT i, g, t, b, ip FROM (SELECT i, b, ip, count(*) AS n FROM r WHERE valid GROUP BY i, b, ip) JOIN p USING (i, b), t WHERE n > t),
+l AS ({LABEL_LATEST_PER_CLIENT_SQL})
+SELECT i, g, t, (SELECT count(*) FROM p WHERE p.i = s.i AND p.g = g.g), count(b), count(DISTINCT ip),
+       count(DISTINCT ip) FILTER (label = 1), count(DISTINCT ip) FILTER (label = 0)
+FROM s CROSS JOIN g CROSS JOIN t LEFT JOIN a USING (i, g, t) LEFT JOIN l USING (ip) GROUP BY s.i, g.g, t.t, i, g, t"""
+
+
+FLOOD_RULE_BACKTEST_SQL = flood_rule_backtest_sql()
 REPEAT_OFFENDERS_SQL = repeat_offenders_sql()
 FLOOD_EPISODES_SQL = flood_episodes_sql()
 FLAGGED_CLIENT_REGISTRY_UPSERT_SQL = flagged_client_registry_sql()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodscope.functions import access_log as al
+from floodscope.functions.addresses import IPV4_PATTERN
 from floodscope.functions.times import floor_to
 from floodscope.functions.topics import in_family
 from floodscope.operators import detection as det
@@ -218,10 +219,6 @@ def attack_share_per_batch(spark: SparkSession, root: str, family: str = FAMILY,
     )
 
 
-# A dotted quad of 1-3 digit decimal numbers, captured as its first three numbers.
-IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
-
-
 def ipv4_subnet24(ip) -> F.Column:
     """'a.b.c.0/24' for a dotted-quad IPv4 client with numbers 0-255, else null."""
     c = F.col(ip) if isinstance(ip, str) else ip
@@ -271,7 +268,7 @@ def endpoint_flood_per_batch(spark: SparkSession, root: str, family: str = FAMIL
 # Reference SQL (DuckDB) stating what the default-parameter jobs return.
 # ---------------------------------------------------------------------------
 
-_FAMILY_RECORDS = f"""
+FAMILY_RECORDS_SQL = f"""
 SELECT topic, "partition", "offset", {q.floor_ts_sql('"timestamp"', INTERVAL)} AS batch_start, line,
        {q.valid_sql('line')} AS valid, {q.field_sql('line', 1)} AS ip,
        TRY_CAST({q.field_sql('line', 8)} AS INTEGER) AS status, {q.reason_sql('line')} AS reason
@@ -279,23 +276,23 @@ FROM (SELECT topic, "partition", "offset", "timestamp", {q.utf8_sql('value')} AS
       FROM ({q.RECORDS}) WHERE {q.family_sql('topic', FAMILY)})"""
 
 BATCH_VOLUME_SQL = f"""
-SELECT batch_start, count(*) AS n_records FROM ({_FAMILY_RECORDS}) GROUP BY 1"""
+SELECT batch_start, count(*) AS n_records FROM ({FAMILY_RECORDS_SQL}) GROUP BY 1"""
 
 GATE_ON_VOLUME_SQL = f"""
-WITH r AS ({_FAMILY_RECORDS}),
+WITH r AS ({FAMILY_RECORDS_SQL}),
 busy AS (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {MIN_RECORDS})
 SELECT batch_start, topic, "partition", "offset", line AS value FROM r
 WHERE batch_start IN (SELECT batch_start FROM busy)"""
 
 HITS_PER_IP_SQL = f"""
-SELECT batch_start, ip, count(*) AS hits FROM ({_FAMILY_RECORDS}) WHERE valid GROUP BY 1, 2"""
+SELECT batch_start, ip, count(*) AS hits FROM ({FAMILY_RECORDS_SQL}) WHERE valid GROUP BY 1, 2"""
 
 FLAG_HEAVY_HITTERS_SQL = f"""
 SELECT batch_start, ip FROM ({HITS_PER_IP_SQL}) WHERE hits > {MAX_HITS}"""
 
 def flood_alerts_sql(min_records: int = MIN_RECORDS, max_hits: int = MAX_HITS) -> str:
     return f"""
-WITH r AS ({_FAMILY_RECORDS}),
+WITH r AS ({FAMILY_RECORDS_SQL}),
 busy AS (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {min_records})
 SELECT batch_start, ip, count(*) AS hits FROM r
 WHERE valid AND batch_start IN (SELECT batch_start FROM busy)
@@ -308,7 +305,7 @@ COUNT_FLAGGED_IPS_SQL = f"""
 SELECT batch_start, count(DISTINCT ip) AS n_flagged FROM ({FLOOD_ALERTS_SQL}) GROUP BY 1"""
 
 DISTINCT_CLIENTS_PER_BATCH_SQL = f"""
-SELECT batch_start, count(DISTINCT ip) AS n_clients FROM ({_FAMILY_RECORDS}) WHERE valid GROUP BY 1"""
+SELECT batch_start, count(DISTINCT ip) AS n_clients FROM ({FAMILY_RECORDS_SQL}) WHERE valid GROUP BY 1"""
 
 STATUS_MIX_PER_BATCH_SQL = f"""
 SELECT batch_start,
@@ -317,17 +314,17 @@ SELECT batch_start,
        count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS n_4xx,
        count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS n_5xx,
        count(*) FILTER (WHERE status < 200 OR status > 599) AS n_other
-FROM ({_FAMILY_RECORDS}) WHERE valid GROUP BY 1"""
+FROM ({FAMILY_RECORDS_SQL}) WHERE valid GROUP BY 1"""
 
 REJECT_REASONS_PER_BATCH_SQL = f"""
-WITH r AS ({_FAMILY_RECORDS}),
+WITH r AS ({FAMILY_RECORDS_SQL}),
 t AS (SELECT batch_start, count(*) AS n_records FROM r GROUP BY 1)
 SELECT r.batch_start, reason, count(*) AS n_rejects, any_value(t.n_records) AS n_records
 FROM r JOIN t USING (batch_start) WHERE reason IS NOT NULL GROUP BY 1, 2"""
 
 def attack_share_sql(min_records: int = MIN_RECORDS, max_hits: int = MAX_HITS) -> str:
     return f"""
-WITH r AS ({_FAMILY_RECORDS}),
+WITH r AS ({FAMILY_RECORDS_SQL}),
 t AS (SELECT batch_start, count(*) AS n_records, count(*) FILTER (WHERE valid) AS n_valid
       FROM r GROUP BY 1 HAVING count(*) >= {min_records}),
 f AS (SELECT batch_start, count(*) AS n_flagged, sum(hits) AS flagged_hits
@@ -343,7 +340,7 @@ ATTACK_SHARE_PER_BATCH_SQL = attack_share_sql()
 
 def subnet_floods_sql(min_records: int = MIN_RECORDS, max_subnet_hits: int = 200) -> str:
     return f"""
-WITH r AS ({_FAMILY_RECORDS}),
+WITH r AS ({FAMILY_RECORDS_SQL}),
 busy AS (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {min_records}),
 v AS (SELECT batch_start, ip, regexp_extract(ip, '{IPV4_PATTERN}', ['a', 'b', 'c', 'd']) AS p FROM r
       WHERE valid AND regexp_full_match(ip, '{IPV4_PATTERN}')),
@@ -358,7 +355,7 @@ SUBNET_FLOODS_SQL = subnet_floods_sql()
 
 def endpoint_flood_sql(min_records: int = MIN_RECORDS, max_endpoint_hits: int = 200) -> str:
     return f"""
-WITH r AS ({_FAMILY_RECORDS})
+WITH r AS ({FAMILY_RECORDS_SQL})
 SELECT batch_start, split_part({q.field_sql('line', 6)}, '?', 1) AS path, count(*) AS hits, count(DISTINCT ip) AS n_clients
 FROM r WHERE valid AND batch_start IN (SELECT batch_start FROM r GROUP BY 1 HAVING count(*) >= {min_records})
 GROUP BY 1, 2 HAVING count(*) > {max_endpoint_hits}"""

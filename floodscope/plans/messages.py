@@ -79,14 +79,12 @@ def collapse_producer_retries(spark: SparkSession, root: str, gap_seconds: float
     while each follows the previous by at most ``gap_seconds``.  One row per group: the
     record with the smallest offset and the number of copies.
     """
-    recs = rec.distinct_records(topic_messages(spark, root), "timestamp", "key", "value")
-    keys = ["topic", "partition", "key", "value"]
-    grouped = gap_groups(recs, keys=keys, ts="timestamp", gap_seconds=gap_seconds)
-    return (grouped.groupBy(*keys, "group_start")
-            .agg(F.min("offset").alias("offset"),
-                 F.min_by("timestamp", "offset").alias("timestamp"),
-                 F.count(F.lit(1)).alias("n_copies"))
-            .select("topic", "partition", "offset", "timestamp", "n_copies"))
+    # Digests stand for key and value, so no line travels as text; a null has a null digest.
+    recs = rec.distinct_records(topic_messages(spark, root), "timestamp", F.sha2("key", 256).alias("key"),
+                                F.sha2("value", 256).alias("value"))
+    runs = gap_groups(recs, ["topic", "partition", "key", "value"], "timestamp", gap_seconds,
+                      sums={"n_copies": F.lit(1)}, least={"first": F.struct("offset", "timestamp")})
+    return runs.select("topic", "partition", "first.offset", "first.timestamp", "n_copies")
 
 
 def offset_gaps_and_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ whose logged time parses take part, also in the gate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodscope.functions import access_log as al
@@ -26,12 +26,12 @@ MIN_RECORDS = 1500
 MAX_HITS = 50
 
 
-def timed_family_records(spark: SparkSession, root: str, family: str = FAMILY) -> DataFrame:
-    """Distinct valid family records with ip and event_time (null times removed)."""
+def timed_family_records(spark: SparkSession, root: str, family: str = FAMILY, *extra: Column) -> DataFrame:
+    """Distinct valid family records with ip, event_time (null times removed) and any ``extra`` columns."""
     text = rec.line()
     msgs = topic_messages(spark, root).where(in_family("topic", family) & al.is_valid(text))
     recs = rec.distinct_records(msgs, al.field(text, "ip").alias("ip"),
-                                parse_log_time(al.field(text, "time_text")).alias("event_time"))
+                                parse_log_time(al.field(text, "time_text")).alias("event_time"), *extra)
     return recs.where(F.col("event_time").isNotNull())
 
 

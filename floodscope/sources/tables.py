@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The tables this library reads, with the columns jobs rely on.
 TABLE_NAMES = ("topics", "topic_messages", "log_files", "log_lines", "ingest_ledger",
-               "consumer_commits", "client_labels", "events")
+               "consumer_commits", "client_labels", "ip_reputation", "request_timings", "events")
 
 TOPIC_MESSAGES_SCHEMA = ("key binary, value binary, topic string, partition int, "
                          "offset bigint, timestamp timestamp, timestampType int")
