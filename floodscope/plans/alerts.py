@@ -16,7 +16,7 @@ from floodscope.plans import batches
 from floodscope.plans import sql_fragments as q
 from floodscope.plans.labels import LABEL_LATEST_PER_CLIENT_SQL, latest_labels
 from floodscope.session import checkpointed, work_dir
-from floodscope.sinks.upsert import merge_by_key
+from floodscope.sinks.upsert import add_missing_rows
 
 INTERVAL = batches.INTERVAL
 
@@ -47,40 +47,20 @@ def flood_episodes(spark: SparkSession, root: str, interval: int = INTERVAL,
                            "n_batches", "total_hits")
 
 
-REGISTRY_SCHEMA = "ip string, first_flagged timestamp, last_flagged timestamp, batches array<timestamp>"
+def merge_flagged(spark: SparkSession, alerts: DataFrame, table: str) -> DataFrame:
+    """Add alerts to the registry at ``table``, in any order and any number of times; return
+    each flagged client's first and last alerting batch and their number."""
+    flagged = add_missing_rows(spark, alerts.select("ip", "batch_start"), table, ["ip", "batch_start"], "batch_start",
+                               "ip string, batch_start timestamp")
+    return flagged.groupBy("ip").agg(F.min("batch_start").alias("first_flagged"), F.max("batch_start").alias("last_flagged"),
+                                     F.count("*").alias("n_batches"))
 
 
-def flagged_client_registry_upsert(spark: SparkSession, root: str, out_dir: str | None = None,
-                                   n_slices: int = 3, min_records: int = MIN_RECORDS,
+def flagged_client_registry_upsert(spark: SparkSession, root: str, out_dir: str | None = None, min_records: int = MIN_RECORDS,
                                    max_hits: int = MAX_HITS) -> DataFrame:
-    """A registry of every flagged client, merged slice by slice as alerts arrive.
-
-    Alerts are merged in ``n_slices`` slices of batches, newest first, and the newest
-    slice is merged twice to show that a replay changes nothing.  A client's batches
-    are kept as a set, so n_batches counts distinct alerting batches whatever the
-    merge order.
-    """
-    out_dir = out_dir or work_dir(spark, "flagged-registry")
-    alerts = checkpointed(batches.flood_alerts(spark, root, min_records=min_records, max_hits=max_hits))
-    slice_of = F.pmod(F.floor(F.unix_seconds("batch_start") / F.lit(INTERVAL)), F.lit(n_slices))
-    order = list(reversed(range(n_slices))) + [n_slices - 1]
-    table = None
-    for i in order:
-        incoming = (alerts.where(slice_of == F.lit(i)).groupBy("ip")
-                    .agg(F.min("batch_start").alias("first_flagged"),
-                         F.max("batch_start").alias("last_flagged"),
-                         F.collect_set("batch_start").alias("batches")))
-        table = merge_by_key(spark, incoming, f"{out_dir}/registry", ["ip"], _combine_registry,
-                             REGISTRY_SCHEMA)
-    return table.select("ip", "first_flagged", "last_flagged",
-                        F.size("batches").cast("bigint").alias("n_batches"))
-
-
-def _combine_registry(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.unionByName(new)
-    return both.groupBy("ip").agg(
-        F.min("first_flagged").alias("first_flagged"), F.max("last_flagged").alias("last_flagged"),
-        F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches"))
+    """A registry of every client ever flagged, to which each run adds its alerts."""
+    alerts = batches.flood_alerts(spark, root, min_records=min_records, max_hits=max_hits)
+    return merge_flagged(spark, alerts, f"{out_dir or work_dir(spark, 'flagged-registry')}/registry")
 
 
 def botnet_groups(spark: SparkSession, root: str, max_hits: int = 20,

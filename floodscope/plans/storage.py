@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodscope.functions.times import bucket_number, utc_day
+from floodscope.functions.times import utc_day
 from floodscope.operators import records as rec
 from floodscope.plans import sql_fragments as q
 from floodscope.session import checkpointed, work_dir
-from floodscope.sinks.upsert import merge_by_key
+from floodscope.sinks.upsert import add_missing_rows
 from floodscope.sources.tables import read_stored, topic_messages
 
 ARCHIVE_SCHEMA = ("partition int, offset bigint, timestamp timestamp, key binary, value binary, "
@@ -51,29 +51,15 @@ PARSED_SCHEMA = ("topic string, partition int, offset bigint, ip string, time_te
                  "method string, endpoint string, status int, content_size bigint")
 
 
-def merge_parsed_logs_incremental(spark: SparkSession, root: str, out_dir: str | None = None,
-                                  n_slices: int = 4) -> DataFrame:
-    """Keep a parsed access-record table up to date by upserting record slices.
+def merge_parsed(spark: SparkSession, messages: DataFrame, table: str) -> DataFrame:
+    """Parse the messages and add the valid records that ``table`` lacks; return the table."""
+    parsed = rec.valid_records(messages, fields=("ip", "time_text", "method", "endpoint", "status", "content_size"), extra=())
+    return add_missing_rows(spark, parsed, table, rec.IDENTITY, "offset", PARSED_SCHEMA)
 
-    The input is merged in ``n_slices`` overlapping slices of arrival time, the last
-    one twice, as a feed of late and repeated deliveries would arrive.  Each valid
-    incoming record replaces the stored row with its identity or is inserted.
-    """
-    table = f"{out_dir or work_dir(spark, 'parsed-logs')}/parsed"
-    parsed = rec.valid_records(topic_messages(spark, root),
-                               fields=("ip", "time_text", "method", "endpoint", "status", "content_size"),
-                               extra=("timestamp",))
-    hour = bucket_number("timestamp", 3600)
-    order = list(range(n_slices)) + [n_slices - 1]
-    merged = None
-    for i in order:
-        # Slice i holds hours whose number is i modulo n_slices, plus the next slice's
-        # hours, so consecutive slices overlap.
-        part = F.pmod(hour, F.lit(n_slices))
-        incoming = parsed.where((part == F.lit(i)) | (part == F.lit((i + 1) % n_slices))).drop("timestamp")
-        merged = merge_by_key(spark, incoming, table, rec.IDENTITY,
-                              lambda old, new: new.dropDuplicates(rec.IDENTITY), PARSED_SCHEMA)
-    return merged
+
+def merge_parsed_logs_incremental(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a parsed access-record table up to date; repeated and late deliveries add nothing twice."""
+    return merge_parsed(spark, topic_messages(spark, root), f"{out_dir or work_dir(spark, 'parsed-logs')}/parsed")
 
 
 ARCHIVE_MESSAGES_BY_DAY_SQL = f"""

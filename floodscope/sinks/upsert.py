@@ -1,61 +1,28 @@
-"""Keyed tables updated by merging new rows into the current snapshot.
+"""Tables that gain the rows they lack: histories of labels, alerts and parsed records.
 
-Each merge reads the latest complete snapshot, combines it with the incoming rows by
-key and writes the result as the next snapshot; readers take the newest snapshot whose
-write committed (it holds Spark's ``_SUCCESS`` marker).  A merge that fails midway
-leaves the previous snapshot current, and merging the same rows again yields the same
-table when ``combine`` is idempotent.  Old snapshots are kept for the user to expire.
+A merge only appends.  Stored files never change, so an interrupted merge loses nothing,
+and running it again adds what is still missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-SNAPSHOT_PREFIX = "snapshot-"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def snapshots(spark: SparkSession, table: str) -> list[int]:
-    """Numbers of the committed snapshots of ``table``, oldest first."""
-    fs, p = _fs(spark, table)
-    if not fs.exists(p):
-        return []
-    out = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith(SNAPSHOT_PREFIX) and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[len(SNAPSHOT_PREFIX):]))
-    return sorted(out)
-
-
-def read_current(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    done = snapshots(spark, table)
-    if not done:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/{SNAPSHOT_PREFIX}{done[-1]:06d}")
+from floodscope.session import checkpointed
+from floodscope.sources.tables import read_stored
 
 
-def merge_by_key(spark: SparkSession, incoming: DataFrame, table: str, keys: list[str],
-                 combine: Callable[[DataFrame, DataFrame], DataFrame], schema: str) -> DataFrame:
-    """Merge ``incoming`` into ``table`` and return the new current snapshot.
+def add_missing_rows(spark: SparkSession, incoming: DataFrame, table: str, keys: list[str], within: str, schema: str) -> DataFrame:
+    """Append the ``incoming`` rows whose ``keys`` the table lacks; return the table.
 
-    Only keys present in ``incoming`` are recombined; all other rows are copied as
-    they are.  ``combine(old_rows, new_rows)`` returns one row per key.
+    Rows with equal keys are copies of each other.  ``within`` is a key column that rises
+    as data arrives: only stored rows in the range of the incoming ones are searched.
+    Merges into one table must not run at the same time.
     """
-    done = snapshots(spark, table)
-    current = read_current(spark, table, schema)
-    cols = [f.name for f in current.schema.fields]
-    touched = incoming.select(*keys).distinct()
-    untouched = current.join(touched, keys, "left_anti")
-    changed = combine(current.join(touched, keys, "left_semi"), incoming.select(*cols))
-    nxt = f"{table}/{SNAPSHOT_PREFIX}{(done[-1] + 1 if done else 1):06d}"
-    untouched.unionByName(changed.select(*cols)).write.mode("errorifexists").parquet(nxt)
-    return spark.read.schema(schema).parquet(nxt)
+    rows = checkpointed(incoming.dropDuplicates(keys))
+    first, last = rows.agg(F.min(within), F.max(within)).first()
+    if first is not None:
+        stored = read_stored(spark, table, schema).where(F.col(within).between(F.lit(first), F.lit(last)))
+        rows.join(stored.select(*keys), keys, "left_anti").write.mode("append").parquet(table)
+    return read_stored(spark, table, schema)

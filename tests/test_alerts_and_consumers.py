@@ -1,12 +1,16 @@
 """Alert-derived reports, consumer positions, labels and stored copies."""
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from floodscope.plans import alerts as a
 from floodscope.plans import batches as b
 from floodscope.plans import consumers as c
 from floodscope.plans import labels as lb
 from floodscope.plans import storage as st
+from floodscope.sources.tables import topic_messages
 from tests.conftest import assert_same_rows, compare_with_sql, duck, rows_of_duck, rows_of_spark, sf_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -100,10 +104,6 @@ def test_botnet_groups_equal_brute_force_components(spark):
 
 
 def test_archive_keeps_every_record_once_over_overlapping_runs(spark, scratch):
-    from pyspark.sql import functions as F
-
-    from floodscope.sources.tables import topic_messages
-
     root = sf_dir("odd")
     msgs = topic_messages(spark, root)
     archive = f"{scratch}/archive"
@@ -115,3 +115,29 @@ def test_archive_keeps_every_record_once_over_overlapping_runs(spark, scratch):
     got = rows_of_spark(spark.read.parquet(archive).select("topic", "day", "partition", "offset", "timestamp",
                                                            "key", "value"))
     assert_same_rows(got, rows_of_duck(duck(root), st.ARCHIVE_MESSAGES_BY_DAY_SQL))
+
+
+def test_merges_in_overlapping_slices_add_every_row_once(spark, scratch):
+    root = sf_dir("odd")
+    msgs = topic_messages(spark, root)
+    cut = F.lit("2024-06-04 12:00:00")
+    # Newest first, then everything, then a part again.
+    for part in (msgs.where(F.col("timestamp") >= cut), msgs, msgs.where(F.col("timestamp") < cut), msgs.limit(0)):
+        before = set(os.listdir(f"{scratch}/parsed")) if os.path.exists(f"{scratch}/parsed") else set()
+        parsed = st.merge_parsed(spark, part, f"{scratch}/parsed")
+        assert before - {"_SUCCESS", "._SUCCESS.crc"} <= set(os.listdir(f"{scratch}/parsed"))  # stored files stay
+    assert_same_rows(rows_of_spark(parsed), rows_of_duck(duck(root), st.MERGE_PARSED_LOGS_INCREMENTAL_SQL))
+
+    low = dict(min_records=20, max_hits=3)
+    found = b.flood_alerts(spark, sf_dir("sf0.01"), **low)
+    for part in (found.where(F.col("batch_start") >= cut), found, found.where(F.col("batch_start") < cut)):
+        registry = a.merge_flagged(spark, part, f"{scratch}/registry")
+    want = rows_of_duck(duck(sf_dir("sf0.01")), a.flagged_client_registry_sql(**low))
+    assert want
+    assert_same_rows(rows_of_spark(registry), want)
+
+
+def test_labels_merged_twice_count_once(spark, scratch):
+    for _ in range(2):
+        labels = lb.label_latest_per_client(spark, sf_dir("odd"), out_dir=scratch)
+    assert_same_rows(rows_of_spark(labels), rows_of_duck(duck(sf_dir("odd")), lb.LABEL_LATEST_PER_CLIENT_SQL))
