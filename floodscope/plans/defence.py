@@ -39,6 +39,7 @@ def attack_incident_report(spark: SparkSession, root: str, window_seconds: int =
     busy = clients.groupBy("window_start").agg(F.sum("hits").alias("n")).where(F.col("n") >= min_records)
     alerts = checkpointed(clients.where(F.col("hits") > max_hits).join(busy, "window_start", "left_semi"))
 
+    # One row per alerting window, whatever the traffic, so they are put in order as a whole.
     runs = gap_groups(alerts.select("window_start").distinct(), [], "window_start", window_seconds) \
         .select(F.col("group_start").alias("incident_start"), F.col("group_end").alias("last_window"))
     steps = F.sequence("incident_start", "last_window", F.make_dt_interval(secs=F.lit(window_seconds)))
