@@ -12,6 +12,10 @@ runs that share a gram but not their whole text are compared string by string, b
 deep-shallow suffix sorting: a multikey sort by the first words of each string, then blind
 tries for groups with a longer common prefix, which look only at the first word where a
 string leaves its group's representative.
+
+A passage that many documents quote in different surroundings puts one gram into very many
+runs.  Such grams are recognised and their runs dealt out by string instead, so that no
+task receives all of them.
 """
 
 from __future__ import annotations
@@ -31,6 +35,11 @@ GRAM = 32
 # Runs compared in one group, and words of 8 bytes sorted before the tries take over.
 RUNS_PER_GROUP = 20_000
 SHALLOW_WORDS = 4
+# Among one of COMMON_PARTS parts of the documents, a gram is common if it has at least COMMON_RUNS runs and
+# COMMON_SHARE of the runs of all such grams.  So at most 1 / COMMON_SHARE are, few enough to broadcast.
+COMMON_SHARE = 1e-5
+COMMON_PARTS = 64
+COMMON_RUNS = 200
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)]  # multipliers that spread bits
 
 
@@ -169,27 +178,56 @@ def _repeated(table: pa.Table) -> pa.Table:
                      "end": pa.array(((start[own] + nth)[stops] + LENGTH).astype(np.int32))})
 
 
+def _common_grams(docs: DataFrame) -> DataFrame:
+    """(common): grams found in very many runs, judged by a fixed part of the documents.
+
+    The list decides only how runs are dealt to tasks; results are the same without it.
+    """
+    part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(COMMON_PARTS)) == 0)
+    counts = checkpointed(_all_runs(part).where("not again").groupBy(F.col("gram").alias("common")).agg(F.count("*").alias("n"))
+                          .where(F.col("n") >= COMMON_RUNS))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") >= total * COMMON_SHARE).select("common")
+
+
+def _repeated_strings(cut: DataFrame) -> DataFrame:
+    """What ``_repeated`` finds, for runs of grams too common for one group: equal strings meet by their hash."""
+    strings = cut.select("doc_id", "start", "body", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("nth")).select(
+        F.xxhash64(F.substring("body", F.col("nth") + 1, LENGTH)).alias("string"),
+        F.struct("doc_id", (F.col("start") + F.col("nth")).alias("start")).alias("place"))
+    # Aggregated in each task before the shuffle, so a string that all runs hold stays small.
+    first = checkpointed(strings.groupBy("string").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    return strings.join(first, "string").where("place != first").select(
+        "place.doc_id", "place.start", (F.col("place.start") + LENGTH).alias("end"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end): byte spans of (doc_id, body) that earlier strings cover; they may overlap."""
-    found = _all_runs(docs)
-    # Runs already known to repeat need no gram; a random one spreads them.
-    found = found.withColumn("gram", F.when(F.col("again"), F.xxhash64("doc_id", "start")).otherwise(F.col("gram"))) \
+    found = _all_runs(docs).join(F.broadcast(_common_grams(docs)), F.col("gram") == F.col("common"), "left")
+    # Runs already known to repeat need no company; a random key spreads them.  Runs of a common gram meet by
+    # their whole text and count as mixed.
+    found = found.withColumn("key", F.when(F.col("again"), F.xxhash64("doc_id", "start"))
+                             .when(F.col("common").isNotNull(), F.xxhash64("gram", "text")).otherwise(F.col("gram"))) \
         .withColumn("text", F.when(~F.col("again"), F.col("text")))
     place = F.struct("doc_id", "start")
-    same_gram, same_text = Window.partitionBy("gram"), Window.partitionBy("gram", "text")
-    found = found.withColumn("mixed", F.col("loops") | (F.min("text").over(same_gram) != F.max("text").over(same_gram))) \
+    same_gram, same_text = Window.partitionBy("key"), Window.partitionBy("key", "text")
+    found = found.withColumn("mixed", F.col("loops") | F.col("common").isNotNull()
+                             | (F.min("text").over(same_gram) != F.max("text").over(same_gram))) \
         .withColumn("again", F.col("again") | (place != F.min(place).over(same_text)))
     open_runs = checkpointed(found.where("again or mixed").select("doc_id", "gram", "start", "count", "again"))
     whole = open_runs.where("again").select("doc_id", "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))
 
     mixed = open_runs.where("not again")
     groups = mixed.count() // RUNS_PER_GROUP + 1
-    wanted = mixed.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "start", "count")).alias("runs"))
+    crowded = checkpointed(mixed.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > RUNS_PER_GROUP))
+    wanted = mixed.join(crowded, "gram", "left").groupBy("doc_id").agg(
+        F.collect_list(F.struct("gram", "start", "count", F.col("n").isNotNull().alias("crowded"))).alias("runs"))
     cut = docs.join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id)).select(docs.doc_id, "body", F.explode("runs").alias("r"))
-    cut = cut.select("doc_id", "r.gram", "r.start", "r.count",
+    cut = cut.select("doc_id", "r.gram", "r.start", "r.count", "r.crowded",
                      F.substring("body", F.col("r.start") + 1, F.col("r.count") + LENGTH - 1).alias("body"))
-    partly = cut.groupBy(F.pmod("gram", F.lit(groups)).alias("part")).applyInArrow(_repeated, "doc_id bigint, start int, end int")
-    return whole.unionByName(partly)
+    spans = whole.unionByName(cut.where("not crowded").drop("crowded").groupBy(F.pmod("gram", F.lit(groups)).alias("part"))
+                              .applyInArrow(_repeated, "doc_id bigint, start int, end int"))
+    return spans if crowded.isEmpty() else spans.unionByName(_repeated_strings(cut.where("crowded")))
 
 
 def _without(body: bytes, spans: list[dict] | None) -> tuple[int, int, bytes]:

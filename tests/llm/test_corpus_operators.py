@@ -126,9 +126,9 @@ def test_links_within_a_dense_cluster_when_split(spark, monkeypatch):
                 assert root(a) == root(b)
 
 
-def test_repeated_strings(docs):
+def _without_repeats(rows):
     seen, want = set(), []
-    for i, text in ROWS:
+    for i, text in rows:
         b = (text or "").encode()
         gone = bytearray(len(b))
         for p in range(len(b) - 99):
@@ -137,7 +137,21 @@ def test_repeated_strings(docs):
             seen.add(b[p:p + 100])
         kept = bytes(x for x, g in zip(b, gone) if not g)
         want.append((i, len(b), sum(gone), len(re.findall(b"\1+", bytes(gone))), kept))
-    assert [(*r[:4], bytes(r[4])) for r in _rows(substring_dedup.without_repeats(docs))] == want
+    return want
+
+
+def test_repeated_strings(docs):
+    assert [(*r[:4], bytes(r[4])) for r in _rows(substring_dedup.without_repeats(docs))] == _without_repeats(ROWS)
+
+
+@pytest.mark.parametrize("common_runs", [5, 10**6])
+def test_passage_quoted_in_many_surroundings(spark, monkeypatch, common_runs):
+    monkeypatch.setattr(substring_dedup, "COMMON_PARTS", 1)
+    monkeypatch.setattr(substring_dedup, "COMMON_RUNS", common_runs)
+    monkeypatch.setattr(substring_dedup, "RUNS_PER_GROUP", 10)
+    rows = [*ROWS, *((100 + k, f"{_text(12)} {PASSAGE} {_text(12)}") for k in range(60))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    assert [(*r[:4], bytes(r[4])) for r in _rows(substring_dedup.without_repeats(docs))] == _without_repeats(rows)
 
 
 def test_blind_tries_tell_long_prefixes_apart():
