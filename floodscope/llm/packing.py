@@ -32,8 +32,10 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 # The split pattern and the special token that belong to this vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
-# Ranks are counted in so many slices of each length, then shifted by the slices before.
+# Ranks are counted in slices of each length, then shifted by the slices before: at least
+# so many slices, and more once all pieces together would fill them with this many each.
 RANK_SLICES = 256
+PIECES_PER_SLICE = 1_000_000
 
 
 @lru_cache(maxsize=4)
@@ -119,6 +121,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     once, so pass a stored table.  Rows repeated in full get places of their own.
     """
     counts = {r.length: r.n for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
+    slices = max(RANK_SLICES, sum(counts.values()) // PIECES_PER_SLICE)
     places = best_fit(counts, capacity)
     table = np.array(sorted(places), dtype=np.int64).reshape(-1, 5)
 
@@ -135,7 +138,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
                                               pa.array(offset + nth % per * length)], [*kept, "sequence_id", "offset"])
 
     sliced = pieces.drop("sequence_id", "offset", "rank", "slice") \
-        .withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_SLICES)))
+        .withColumn("slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)))
     before = Window.partitionBy("length").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     shift = sliced.groupBy("length", "slice").agg(F.count("*").alias("n")) \
         .select("length", "slice", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
