@@ -203,31 +203,33 @@ def _repeated_strings(cut: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end): byte spans of (doc_id, body) that earlier strings cover; they may overlap."""
-    found = _all_runs(docs).join(F.broadcast(_common_grams(docs)), F.col("gram") == F.col("common"), "left")
-    # Runs already known to repeat need no company; a random key spreads them.  Runs of a common gram meet by
-    # their whole text and count as mixed.
-    found = found.withColumn("key", F.when(F.col("again"), F.xxhash64("doc_id", "start"))
-                             .when(F.col("common").isNotNull(), F.xxhash64("gram", "text")).otherwise(F.col("gram"))) \
+    found = _all_runs(docs).join(F.broadcast(_common_grams(docs)), F.col("gram") == F.col("common"), "left") \
+        .withColumn("common", F.col("common").isNotNull())
+    # Runs already known to repeat need no gram; a random one spreads them.  Runs of a common gram
+    # meet by their whole text; their strings are compared in any case.
+    found = found.withColumn("gram", F.when(F.col("again"), F.xxhash64("doc_id", "start"))
+                             .when(F.col("common"), F.xxhash64("gram", "text")).otherwise(F.col("gram"))) \
         .withColumn("text", F.when(~F.col("again"), F.col("text")))
     place = F.struct("doc_id", "start")
-    same_gram, same_text = Window.partitionBy("key"), Window.partitionBy("key", "text")
-    found = found.withColumn("mixed", F.col("loops") | F.col("common").isNotNull()
-                             | (F.min("text").over(same_gram) != F.max("text").over(same_gram))) \
+    same_gram, same_text = Window.partitionBy("gram"), Window.partitionBy("gram", "text")
+    differ = F.min("text").over(same_gram) != F.max("text").over(same_gram)
+    found = found.withColumn("mixed", F.col("loops") | F.col("common") | differ) \
         .withColumn("again", F.col("again") | (place != F.min(place).over(same_text)))
-    open_runs = checkpointed(found.where("again or mixed").select("doc_id", "gram", "start", "count", "again"))
+    open_runs = checkpointed(found.where("again or mixed").select("doc_id", "gram", "start", "count", "common", "again"))
     whole = open_runs.where("again").select("doc_id", "start", (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))
 
     mixed = open_runs.where("not again")
     groups = mixed.count() // RUNS_PER_GROUP + 1
-    crowded = checkpointed(mixed.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > RUNS_PER_GROUP))
-    wanted = mixed.join(crowded, "gram", "left").groupBy("doc_id").agg(
-        F.collect_list(F.struct("gram", "start", "count", F.col("n").isNotNull().alias("crowded"))).alias("runs"))
+    # Grams that the part of the documents did not show as common, but that one group could not hold.
+    crowded = mixed.where("not common").groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > RUNS_PER_GROUP)
+    wanted = mixed.join(crowded, "gram", "left").groupBy("doc_id").agg(F.collect_list(
+        F.struct("gram", "start", "count", (F.col("common") | F.col("n").isNotNull()).alias("crowded"))).alias("runs"))
     cut = docs.join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id)).select(docs.doc_id, "body", F.explode("runs").alias("r"))
-    cut = cut.select("doc_id", "r.gram", "r.start", "r.count", "r.crowded",
-                     F.substring("body", F.col("r.start") + 1, F.col("r.count") + LENGTH - 1).alias("body"))
-    spans = whole.unionByName(cut.where("not crowded").drop("crowded").groupBy(F.pmod("gram", F.lit(groups)).alias("part"))
-                              .applyInArrow(_repeated, "doc_id bigint, start int, end int"))
-    return spans if crowded.isEmpty() else spans.unionByName(_repeated_strings(cut.where("crowded")))
+    cut = checkpointed(cut.select("doc_id", "r.gram", "r.start", "r.count", "r.crowded", F.substring(
+        "body", F.col("r.start") + 1, F.col("r.count") + LENGTH - 1).alias("body")))
+    partly = cut.where("not crowded").drop("crowded").groupBy(F.pmod("gram", F.lit(groups)).alias("part")) \
+        .applyInArrow(_repeated, "doc_id bigint, start int, end int")
+    return whole.unionByName(partly).unionByName(_repeated_strings(cut.where("crowded")))
 
 
 def _without(body: bytes, spans: list[dict] | None) -> tuple[int, int, bytes]:
