@@ -101,6 +101,22 @@ def typed_fields(line: Column | str, names: tuple[str, ...] = FIELDS) -> list[Co
     return [typed_field(line, n) for n in FIELDS if n in names]
 
 
+def split_fields(line: Column | str) -> Column:
+    """The raw texts of all nine fields of a valid line, as an array from one match.
+
+    No field holds two whitespace characters in a row, so two line feeds separate them.
+    """
+    apart = "\n\n"
+    listed = apart.join(f"${n}" for n in range(1, len(FIELDS) + 1))
+    return F.split(F.regexp_replace(_c(line), LINE_PATTERN + r"[\s\S]*$", listed), apart)
+
+
+def typed_parts(parts: Column | str, names: tuple[str, ...] = FIELDS) -> list[Column]:
+    """Like ``typed_fields``, from the array that ``split_fields`` gives."""
+    types = {"status": "int", "content_size": "bigint"}
+    return [F.get(_c(parts), F.lit(k)).cast(types.get(n, "string")).alias(n) for k, n in enumerate(FIELDS) if n in names]
+
+
 def endpoint_path(endpoint: Column | str) -> Column:
     """The endpoint up to, not including, the first '?', as written."""
     return F.substring_index(_c(endpoint), "?", 1)

@@ -17,6 +17,8 @@ from floodscope.functions.text import utf8
 from floodscope.functions.times import parse_log_time, seconds_between
 
 IDENTITY = ["topic", "partition", "offset"]
+# Cutting a whole line into its fields pays when more than this many are wanted.
+SPLIT_ABOVE = 4
 
 
 def line(df: DataFrame | None = None) -> Column:
@@ -55,9 +57,11 @@ def valid_records(messages: DataFrame, fields: tuple[str, ...] = ("ip",),
     Invalid rows are dropped before the de-duplicating shuffle.
     """
     text = line()
-    return (messages.where(al.is_valid(text))
-            .select(*IDENTITY, *extra, *al.typed_fields(text, fields))
-            .distinct())
+    valid = messages.where(al.is_valid(text))
+    if len(fields) > SPLIT_ABOVE:
+        parts = valid.select(*IDENTITY, *extra, al.split_fields(text).alias("parts"))
+        return parts.select(*IDENTITY, *extra, *al.typed_parts("parts", fields)).distinct()
+    return valid.select(*IDENTITY, *extra, *al.typed_fields(text, fields)).distinct()
 
 
 def parse_records(messages: DataFrame) -> DataFrame:

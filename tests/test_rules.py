@@ -55,6 +55,11 @@ def test_grammar_accepts(spark):
         assert r["ok"] and (r["ip"], r["s"], r["z"]) == (ip, status, size), line
 
 
+def test_splitting_a_line_gives_the_fields_read_one_by_one(spark):
+    df = spark.createDataFrame([(x[0],) for x in ACCEPTED], "line string")
+    assert df.select(*al.typed_parts(al.split_fields("line"))).collect() == df.select(*al.typed_fields("line")).collect()
+
+
 def test_grammar_rejects_with_reason(spark):
     df = spark.createDataFrame([(x[0],) for x in REJECTED], "line string")
     rows = df.select(al.is_valid("line").alias("ok"), al.reject_reason("line").alias("why")).collect()
