@@ -22,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from floodscope.session import checkpointed
 from floodscope.sources.tables import read_table
@@ -46,6 +47,24 @@ def encoder(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+@lru_cache(maxsize=4)
+def full_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of the same vocabulary in the .json file beside a rank file."""
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def token_ids(text: str, path: str) -> np.ndarray:
+    """The token ids of ``text``.
+
+    The fast encoder backtracks over white space and refuses runs of about a million such
+    characters; the full tokenizer takes these texts and gives the same ids.
+    """
+    try:
+        return encoder(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(full_tokenizer(path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """(doc_id, piece, start, length, ids): each document's tokens, cut only if longer than a sequence.
@@ -56,11 +75,10 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
     names = ["doc_id", "piece", "start", "length", "ids"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode_to_numpy
         for batch in batches:
             rows: list[tuple] = []
             for at, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.append(encode(text or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                ids = np.append(token_ids(text or "", vocabulary), END_OF_DOCUMENT).astype("<u4")
                 n = len(ids)
                 cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                 rows += [(at, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
@@ -152,8 +170,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 def pack_texts(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """(doc_id, piece, start, length, ids_crc32, sequence_id, offset) for every piece of every document.
 
-    ``vocabulary`` is the path of a token rank file that every executor can read; without
-    it, the byte-level vocabulary in the folder named by TOKENIZER_DIR is used.
+    ``vocabulary`` is the path of a token rank file that every executor can read, with the
+    tokenizer's .json file of the same name beside it; without it, the byte-level vocabulary
+    in the folder named by TOKENIZER_DIR is used.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     pieces = token_pieces(docs, path, capacity).select(

@@ -193,6 +193,16 @@ def test_tokens_equal_the_full_tokenizer():
         assert encode(text, allowed_special="all").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space_is_packed(spark):
+    from tokenizers import Tokenizer
+
+    text = "begin" + " " * 1_200_000 + "end"
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rows = packing.pack_texts(spark.createDataFrame([(1, text), (2, "short")], "doc_id bigint, text string")).collect()
+    assert sum(r.length for r in rows if r.doc_id == 1) == len(tokenizer.encode(text, add_special_tokens=False).ids) + 1
+    assert {r.doc_id for r in rows} == {1, 2}
+
+
 def test_best_fit_needs_no_more_than_plain_best_fit_decreasing():
     counts = {RNG.randrange(1, 101): RNG.randrange(1, 60) for _ in range(50)}
     places, gaps = sorted(packing.best_fit(counts, 100)), []
