@@ -6,7 +6,7 @@ tables.  Filters return the kept documents with all their columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodscope.llm.decontamination import contaminated_words
@@ -14,32 +14,53 @@ from floodscope.llm.exact_dedup import exact_duplicates
 from floodscope.llm.language_id import UNDETERMINED, held_out, identify, learn_profiles
 from floodscope.llm.packing import pack_texts
 from floodscope.llm.simhash import near_duplicates
+from floodscope.llm.text import fold_ascii, text_or_empty
 from floodscope.sources.tables import read_table
 
 
+def _key(text_sha256: Column) -> Column:
+    """Tells documents apart by id and text, because ids may be null or repeated.
+
+    Keys sort by id; those without an id come last.
+    """
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), text_sha256.alias("text"))
+
+
+def _text_key() -> Column:
+    return _key(F.sha2(fold_ascii(text_or_empty("text")), 256))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` with their keys as ids."""
+    return docs.select(_text_key().alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """(key, doc): the rows of ``docs`` whose key is no ``doc_id`` of ``dropped``."""
+    rows = docs.select(_text_key().alias("key"), F.struct("*").alias("doc"))
+    return rows.join(dropped.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents in which no language can be recognised: null texts and texts without a letter."""
-    found = identify(docs, learn_profiles(docs.where(~held_out())))
-    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
+    found = identify(_keyed(docs), learn_profiles(docs.where(~held_out())))
+    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED)).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document of each group of equal texts, and one row of each id."""
-    return _without(docs, exact_duplicates(docs).where(~F.col("kept"))).dropDuplicates(["doc_id"])
+    """Keep one document of each group of equal texts."""
+    copies = exact_duplicates(docs).where(~F.col("kept")).select(_key(F.col("text_sha256")).alias("doc_id"))
+    return _without(docs, copies).dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    return _without(docs, near_duplicates(_keyed(docs)).where("doc_id != component_id")).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
-    return _without(docs, contaminated_words(docs, read_table(spark, root, "benchmark")))
+    return _without(docs, contaminated_words(_keyed(docs), read_table(spark, root, "benchmark"))).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The corpus pipeline on a small made-up table."""
 
 import corpus_pipeline
+from floodscope.llm import stages
 
 
 def test_stages_keep_clean_documents(spark, scratch):
@@ -15,3 +16,17 @@ def test_stages_keep_clean_documents(spark, scratch):
     packed = corpus_pipeline.run(spark, scratch).collect()
     assert sorted(r.doc_id for r in packed) == [3, 4, 5, 6, 7, 8, 9, 13]
     assert len({r.sequence_id for r in packed}) == 1
+
+
+def test_null_and_repeated_ids_lose_no_text(spark, scratch):
+    texts = [" ".join(f"w{(7 * i + k * (i + 1)) % 400}x" for k in range(40)) for i in range(1, 8)]
+    a, b, c, d, e, near, item = texts
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, a), (None, b), (None, b.upper()), (5, c), (5, d), (5, d), (9, c), (5, None), (None, "12 !"), (5, f"{item} end"),
+            (None, f"{item} or"), (None, e), (3, near), (5, near + " "), (None, near + "\n")]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in rows], "doc_id bigint, text string, lang string")
+    for stage in (stages.keep_known_languages, stages.drop_exact_copies, stages.drop_near_copies, stages.drop_contaminated):
+        docs = stage(spark, docs, scratch)
+        assert docs.columns == ["doc_id", "text", "lang"]
+    kept = [(r.doc_id, r.text.lower()) for r in docs.collect()]
+    assert sorted(kept, key=str) == sorted([(None, a), (None, b), (9, c), (5, d), (None, e), (3, near)], key=str)
