@@ -85,11 +85,16 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE, per_language: int =
     return {lang: np.array(codes, dtype=np.int64) for lang, codes in profiles.items()}
 
 
-def classify(text: str | None, profiles: Profiles) -> tuple[str, float]:
-    """(language, score): the score is how far the winner is ahead, from 0 to 1."""
+def classify(text: str | None, profiles: Profiles) -> tuple[str | None, float]:
+    """(language, score): the score is how far the winner is ahead, from 0 to 1.
+
+    Without profiles the language of a text with letters is unknown: null, not ``und``.
+    """
     codes, counts = ngrams(text)
-    if not len(codes) or not profiles:
+    if not len(codes):
         return UNDETERMINED, 0.0
+    if not profiles:
+        return None, 0.0
     own = _ranked(codes, counts)
     ranks = np.arange(len(own))
     costs = []
@@ -104,7 +109,10 @@ def classify(text: str | None, profiles: Profiles) -> tuple[str, float]:
 
 
 def identify(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, lang_pred, score) for every row; texts without a letter are ``und`` with score 0."""
+    """(doc_id, lang_pred, score) for every row; texts without a letter are ``und`` with score 0.
+
+    ``lang_pred`` is null for texts with letters when there are no profiles.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [classify(t, profiles) for t in batch.column(1).to_pylist()]

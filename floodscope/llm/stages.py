@@ -42,7 +42,10 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null texts and texts without a letter."""
+    """Drop documents that cannot have a language: null texts and texts without a letter.
+
+    All others stay, also when no document is labelled and their languages are unknown.
+    """
     found = identify(_keyed(docs), learn_profiles(docs.where(~held_out())))
     return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED)).select("doc.*")
 

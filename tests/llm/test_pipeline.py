@@ -30,3 +30,9 @@ def test_null_and_repeated_ids_lose_no_text(spark, scratch):
         assert docs.columns == ["doc_id", "text", "lang"]
     kept = [(r.doc_id, r.text.lower()) for r in docs.collect()]
     assert sorted(kept, key=str) == sorted([(None, a), (None, b), (9, c), (5, d), (None, e), (3, near)], key=str)
+
+
+def test_documents_without_any_language_label_stay(spark, scratch):
+    rows = [(1, "some words", None), (2, "more words", None), (3, None, None), (4, "12 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert sorted(r.doc_id for r in stages.keep_known_languages(spark, docs, scratch).collect()) == [1, 2]
