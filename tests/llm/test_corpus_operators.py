@@ -256,6 +256,18 @@ def test_page_text(spark):
     assert got == {0: "A & b\none two!\nthree", 1: "", 2: "", 3: "3", 4: "4", 5: notice}
 
 
+def _page_texts(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    return {r.page_id: r.text for r in html_text.main_text(pages).collect()}
+
+
+def test_only_a_main_region_with_text_marks_a_page(spark):
+    extras = ["<aside><article>teaser</article></aside>", "<!-- <article> -->", "<script>'<main>'</script>",
+              "<div role='main-nav'></div>", "<article> </article>"]
+    rows = [(n, f"http://h{n}/", f"<body>{extra}<div>The whole story {n}</div>") for n, extra in enumerate(extras)]
+    assert _page_texts(spark, rows) == {n: f"The whole story {n}" for n in range(len(extras))}
+
+
 def test_languages_of_held_out_texts(spark):
     stock = {"en": "the and of with that this from there which", "de": "der die und nicht mit ein auf werden ich schon",
              "es": "el los que para con una por como pero más"}
