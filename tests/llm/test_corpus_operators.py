@@ -261,6 +261,14 @@ def _page_texts(spark, rows):
     return {r.page_id: r.text for r in html_text.main_text(pages).collect()}
 
 
+def test_copies_of_an_unmarked_page_keep_their_text(spark):
+    notice, story = "Welcome to this made up site and read all of the rules first", " ".join(f"word{n}" for n in range(30))
+    rows = [(n, f"http://h/a?from={n}", f"<div>{notice}</div><p>{story}</p>") for n in (1, 2, 3)]
+    rows += [(4, "http://h/b", f"<div>{notice}</div><p>other</p>"), (5, "http://copies/a", f"<p>{story}</p>"),
+             (6, "http://copies/a?print", f"<div>{story}</div>")]
+    assert _page_texts(spark, rows) == {1: story, 2: story, 3: story, 4: "other", 5: story, 6: story}
+
+
 def test_only_a_main_region_with_text_marks_a_page(spark):
     extras = ["<aside><article>teaser</article></aside>", "<!-- <article> -->", "<script>'<main>'</script>",
               "<div role='main-nav'></div>", "<article> </article>"]
