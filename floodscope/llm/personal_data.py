@@ -33,7 +33,10 @@ PATTERNS = {
 CANDIDATES = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+ ?[(\[](?:at|AT)[)\]] ?[A-Za-z0-9-]{1,63}+"
              r"(?: ?(?:\.|[(\[](?:dot|DOT)[)\]]) ?[A-Za-z]{2,24}+)++",
-    "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}+:){7}[0-9A-Fa-f]{1,4}+(?![0-9A-Fa-f:])",
+    # Eight groups, or up to seven with "::" for the missing ones.
+    "ip": r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}+:){7}[0-9A-Fa-f]{1,4}+(?![0-9A-Fa-f:])"
+          r"|(?<![\w:])(?=:*+[0-9A-Fa-f])(?!(?::*+[0-9A-Fa-f]++){8})(?:[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{1,4}+)*+)?+"
+          r"::(?:[0-9A-Fa-f]{1,4}+(?::[0-9A-Fa-f]{1,4}+)*+)?+(?![\w:])",
     "phone": r"(?<![0-9-])(?:\([0-9]{3}\)|[0-9]{3})[\x20.-]?[0-9]{3}[\x20.-][0-9]{4}(?![0-9-])",
 }
 KINDS = list(PATTERNS)

@@ -240,6 +240,13 @@ def test_personal_data_spans(spark):
                     [(2, "phone", 19), (21, "card", 40)], [], [], [], []]
 
 
+def test_shortened_addresses_are_candidates(spark):
+    texts = ["at 2001:db8::1, ::1 or fe80::", "std::array x::y 12:30 :: 1:2:3:4::5:6:7:8", "1:2:3:4:5:6:7:8"]
+    found = personal_data.find_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    spans = {r.doc_id: [texts[r.doc_id][c.start:c.end] for c in r.candidates] for r in found.collect()}
+    assert spans == {0: ["2001:db8::1", "::1", "fe80::"], 1: [], 2: ["1:2:3:4:5:6:7:8"]}
+
+
 def test_labelers_that_agree_are_trusted():
     belief = personal_data.estimate({(1, 1, 1): 40, (1, 1, 0): 5, (0, 0, 0): 50, (1, 0, 0): 4, (0, 0, 1): 3})
     assert belief[1, 1, 1] > 0.9 and belief[1, 1, 0] > 0.5 > belief[0, 0, 1] and belief[0, 0, 0] < 0.1
