@@ -16,7 +16,6 @@ their numbers of common and own shingles allow a link at all.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -33,23 +32,58 @@ PERCENT = 90
 ORDERS = 3
 # Shingles with this share of all count as common; at most 2 / COMMON_SHARE do, few enough to hand to every task.
 COMMON_SHARE = 2e-6
-_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
+# Bytes of a text that are hashed at a time.
+PART_BYTES = 1 << 20
+SPACES = b" \t\n\v\f\r"
+_ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)  # multipliers that spread bits
+_POWERS = np.cumprod(np.full(64, _ODD[0]))
+_LETTERS = np.random.default_rng(1).integers(1, 2**64, 256, dtype=np.uint64)
+_LETTERS[ord("A"):ord("Z") + 1] = _LETTERS[ord("a"):ord("z") + 1]
+_LETTERS[list(SPACES)] = 0
+
+
+def _word_hashes(data: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every word: a polynomial over random numbers that stand for its letters."""
+    space = _LETTERS[data] == 0
+    starts = np.flatnonzero(~space & np.append(True, space[:-1]))
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    data = data[starts[0]:]
+    starts -= starts[0]
+    lengths = np.diff(np.append(starts, len(data)))
+    powers = _POWERS if lengths.max() <= len(_POWERS) else np.cumprod(np.full(lengths.max(), _ODD[0]))
+    within = np.arange(len(data)) - np.repeat(starts, lengths)
+    return np.add.reduceat(_LETTERS[data] * powers[within], starts)
+
+
+def _mixed(h: np.ndarray, order: int) -> np.ndarray:
+    """Another order of 64-bit numbers; no two of them map to one."""
+    h = h * _ODD[order]
+    return h ^ h >> np.uint64(31)
 
 
 def shingles(text: str | None, words: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the word shingles of ``text``.
 
     Words are separated by ASCII white space and A-Z is lower-cased.  Fewer words than a shingle
-    form one shingle; without words there is none.
+    form one shingle; without words there is none.  Long texts are read in parts.
     """
-    found = (text or "").encode().lower().split()
-    if not found:
-        return np.empty(0, np.uint64)
-    joined = b" ".join(found)
-    ends = [e + i for i, e in enumerate(accumulate(map(len, found)))]
-    starts = [0, *(e + 1 for e in ends[:-1])]
-    digest = xxhash.xxh3_64_intdigest
-    return np.unique(np.array([digest(joined[s:e]) for s, e in zip(starts, ends[min(words, len(found)) - 1:])], dtype=np.uint64))
+    raw, parts, at = (text or "").encode(), [np.empty(0, np.uint64)], 0
+    while at < len(raw):
+        end = min(at + PART_BYTES, len(raw))
+        while end < len(raw) and raw[end] not in SPACES:
+            end += 1
+        parts.append(_word_hashes(np.frombuffer(raw, np.uint8, end - at, at)))
+        at = end
+    found = np.concatenate(parts)
+    words = min(words, len(found))
+    if not words:
+        return found
+    joined = np.zeros(len(found) - words + 1, np.uint64)
+    for k in range(words):
+        joined = _mixed(joined + found[k:k + len(joined)], k % len(_ODD))
+    joined.sort()
+    return joined[np.append(True, joined[1:] != joined[:-1])]
 
 
 def _key(tokens: np.ndarray) -> bytes:
@@ -59,9 +93,12 @@ def _key(tokens: np.ndarray) -> bytes:
 def first_shingles(tokens: np.ndarray, common: np.ndarray, order: int, percent: int) -> np.ndarray:
     """The first shingles of a set in one order; any set that overlaps far enough shares one of them."""
     many = len(tokens) - -(-percent * len(tokens) // 100) + 1
-    mixed = tokens * _ODD[order]  # odd factors and this shift map no two shingles to one value
-    mixed ^= mixed >> np.uint64(31)
-    return tokens[np.lexsort((mixed, common))[:many]]
+    own = tokens[~common]
+    first = own[np.argsort(_mixed(own, order))[:many]]
+    if len(first) < many:
+        rest = tokens[common]
+        first = np.append(first, rest[np.argsort(_mixed(rest, order))[:many - len(first)]])
+    return first
 
 
 def _set_facts(docs: DataFrame, words: int) -> DataFrame:
@@ -87,8 +124,12 @@ def _set_facts(docs: DataFrame, words: int) -> DataFrame:
                                 "shingle bigint, times bigint")
 
 
-def _listings(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(shingle, common, key, n, most): every set under its first shingles in the first order.
+def _is_common(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
+    return common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens if len(common) else np.zeros(len(tokens), bool)
+
+
+def _listings(docs: DataFrame, words: int, percent: int, common: np.ndarray, under_common: bool) -> DataFrame:
+    """(shingle, key, n, most): every set under its first shingles in the first order, common ones or the others.
 
     ``most`` bounds what the set shares with others it meets there: under a common shingle,
     all its common ones, because sets that share another one meet under that as well.
@@ -98,21 +139,18 @@ def _listings(docs: DataFrame, words: int, percent: int, common: np.ndarray) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {_key(s): s for s in (shingles(text, words) for text in batch.column("text").to_pylist()) if len(s) >= least}
-            keys, firsts, sizes, shared = [], [np.empty(0, np.uint64)], [], []
+            firsts, rows = [np.empty(0, np.uint64)], []
             for key, tokens in sets.items():
-                known = np.isin(tokens, common, assume_unique=True)
+                known = _is_common(tokens, common)
                 first = first_shingles(tokens, known, 0, percent)
-                keys += [key] * len(first)
-                sizes += [len(tokens)] * len(first)
-                shared += [int(known.sum())] * len(first)
+                first = first[_is_common(first, common) == under_common]
                 firsts.append(first)
-            first, size = np.concatenate(firsts), np.array(sizes, np.int32)
-            known = np.isin(first, common)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(first.view(np.int64)), pa.array(known), pa.array(keys, pa.binary()), pa.array(size),
-                pa.array(np.where(known, np.array(shared, np.int32), size), pa.int32())], ["shingle", "common", "key", "n", "most"])
+                rows += [(key, len(tokens), int(known.sum()) if under_common else len(tokens))] * len(first)
+            keys, n, most = zip(*rows) if rows else ((),) * 3
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).view(np.int64)), pa.array(keys, pa.binary()),
+                                              pa.array(n, pa.int32()), pa.array(most, pa.int32())], ["shingle", "key", "n", "most"])
 
-    return docs.select("text").mapInArrow(run, "shingle bigint, common boolean, key binary, n int, most int")
+    return docs.select("text").mapInArrow(run, "shingle bigint, key binary, n int, most int")
 
 
 def _whole_sets(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
@@ -120,10 +158,7 @@ def _whole_sets(docs: DataFrame, words: int, percent: int, common: np.ndarray) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text, words) for text in batch.column("text").to_pylist()]
-            firsts = []
-            for tokens in sets:
-                known = np.isin(tokens, common, assume_unique=True)
-                firsts.append([first_shingles(tokens, known, k, percent).view(np.int64) for k in range(1, ORDERS)])
+            firsts = [[first_shingles(s, _is_common(s, common), k, percent).view(np.int64) for k in range(1, ORDERS)] for s in sets]
             yield pa.RecordBatch.from_arrays([
                 batch.column("name"), pa.array(map(_key, sets), pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                 pa.array(firsts, pa.list_(pa.list_(pa.int64())))], ["name", "key", "tokens", "firsts"])
@@ -161,7 +196,7 @@ def _open_pairs(listed: DataFrame, percent: int) -> DataFrame:
     a, b = (listed.select("shingle", F.col("n").alias(f"n_{s}"), F.col("most").alias(f"most_{s}"), F.col("key").alias(s),
                           F.col("component").alias(f"component_{s}")) for s in "ab")
     met = a.join(may, ["shingle", "n_a", "most_a"]).join(b, ["shingle", "n_b", "most_b"]).where("component_a != component_b")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS, id_col: str = "doc_id",
@@ -181,25 +216,30 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHIN
         .where(F.col("times") >= total * COMMON_SHARE / 2).select("shingle").toArrow()
     common = np.sort(often.column("shingle").to_numpy().view(np.uint64))
 
-    listings = checkpointed(_listings(rows, words, percent, common))
-    under = Window.partitionBy("shingle")
-    rare = listings.where("not common").withColumns({"hub": F.min("key").over(under), "last": F.max("key").over(under)}) \
-        .where("hub != last").drop("last")
-    hubs = listings.where("common").groupBy("shingle").agg(F.min(F.struct(F.col("n") - F.col("most"), "key")).alias("h"))
-    shared = listings.where("common").join(F.broadcast(hubs.select("shingle", F.col("h.key").alias("hub"))), "shingle")
-    met = checkpointed(rare.unionByName(shared))
+    # Rare shingles stand in few sets, so each of their groups fits one task; the members of
+    # common ones stay where they are and learn their central member.
+    under, central = Window.partitionBy("shingle"), F.struct(F.col("n") - F.col("most"), "key", "n", "most")
+    rare = _listings(rows, words, percent, common, False) \
+        .withColumns({"hub": F.min(central).over(under), "last": F.max("key").over(under), "first": F.min("key").over(under)}) \
+        .where("first != last").drop("first", "last")
+    shared = _listings(rows, words, percent, common, True)
+    hubs = shared.groupBy("shingle").agg(F.min(central).alias("hub"))
+    met = checkpointed(rare.unionByName(shared.join(F.broadcast(hubs), "shingle")))
 
     named = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "body")).alias("least")
     names = facts.where("n > 0").groupBy("key").agg(named).select("key", F.col("least.doc_id").alias("name"), "least.body")
-    wanted = names.join(met.select("key").distinct(), "key", "left_semi").drop("key")
-    texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.name) & (rows.body == wanted.body)).select("name", "text")
-    sets = checkpointed(_whole_sets(texts, words, percent, common))
 
-    stars = met.where("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")).distinct()
-    stars = checkpointed(_linked(stars, sets, percent))
+    def links(pairs: DataFrame) -> DataFrame:
+        pairs = checkpointed(pairs.distinct())
+        wanted = names.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key", "left_semi").drop("key")
+        texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.name) & (rows.body == wanted.body)).select("name", "text")
+        return checkpointed(_linked(pairs, checkpointed(_whole_sets(texts, words, percent, common)), percent))
+
+    stars = links(met.where((F.col("key") != F.col("hub.key")) & _enough(
+        F.least("most", "hub.most"), F.col("n"), F.col("hub.n"), percent)).select(F.col("key").alias("a"), F.col("hub.key").alias("b")))
     joined = connected_components(stars, "a", "b")
     listed = met.join(joined, met.key == joined.node, "left").withColumn("component", F.coalesce("component", "key"))
-    more = _linked(_open_pairs(checkpointed(listed.select("shingle", "n", "most", "key", "component")), percent), sets, percent)
+    more = links(_open_pairs(checkpointed(listed.select("shingle", "n", "most", "key", "component")), percent))
 
     classes = connected_components(stars.unionByName(more), "name_a", "name_b")
     classes = names.join(classes, F.col("name") == F.col("node"), "left").select("key", F.coalesce("component", "name").alias("component_id"))
