@@ -15,7 +15,7 @@ their numbers of common and own shingles allow a link at all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -153,33 +153,27 @@ def _listings(docs: DataFrame, words: int, percent: int, common: np.ndarray, und
     return docs.select("text").mapInArrow(run, "shingle bigint, key binary, n int, most int")
 
 
-def _whole_sets(docs: DataFrame, words: int, percent: int, common: np.ndarray) -> DataFrame:
-    """(name, key, tokens, firsts): whole sets with their first shingles in all orders but the first."""
+def _sets(docs: DataFrame, words: int, value: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
+    """(name, key, value): what is wanted of the set of every row of (name, text), as lists of shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingles(text, words) for text in batch.column("text").to_pylist()]
-            firsts = [[first_shingles(s, _is_common(s, common), k, percent).view(np.int64) for k in range(1, ORDERS)] for s in sets]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("name"), pa.array(map(_key, sets), pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
-                pa.array(firsts, pa.list_(pa.list_(pa.int64())))], ["name", "key", "tokens", "firsts"])
+            values = [[part.view(np.int64) for part in value(s)] for s in sets]
+            yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(map(_key, sets), pa.binary()),
+                                              pa.array(values, pa.list_(pa.list_(pa.int64())))], ["name", "key", "value"])
 
-    return docs.mapInArrow(run, f"name {docs.schema['name'].dataType.simpleString()}, key binary, tokens array<bigint>, "
-                                "firsts array<array<bigint>>")
+    return docs.mapInArrow(run, f"name {docs.schema['name'].dataType.simpleString()}, key binary, value array<array<bigint>>")
 
 
 def _enough(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return shared * 100 >= (n_a + n_b - shared) * percent
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """(a, b, name_a, name_b) of the pairs that share a first shingle in every order and overlap far enough."""
-    sides = [sets.select(F.col("key").alias(s), F.col("name").alias(f"name_{s}"), F.col("tokens").alias(f"tokens_{s}"),
-                         F.col("firsts").alias(f"firsts_{s}")) for s in "ab"]
-    met = pairs.join(sides[0], "a").join(sides[1], "b")
-    for k in range(ORDERS - 1):
-        met = met.where(F.arrays_overlap(F.col("firsts_a")[k], F.col("firsts_b")[k]))
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return met.where(_enough(shared, F.size("tokens_a"), F.size("tokens_b"), percent)).select("a", "b", "name_a", "name_b")
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the name and value of both sets."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("name", "value")]), side)
+    return pairs
 
 
 def _open_pairs(listed: DataFrame, percent: int) -> DataFrame:
@@ -229,11 +223,21 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHIN
     named = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "body")).alias("least")
     names = facts.where("n > 0").groupBy("key").agg(named).select("key", F.col("least.doc_id").alias("name"), "least.body")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        pairs = checkpointed(pairs.distinct())
+    def sets_of(pairs: DataFrame, value: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
         wanted = names.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key", "left_semi").drop("key")
         texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.name) & (rows.body == wanted.body)).select("name", "text")
-        return checkpointed(_linked(pairs, checkpointed(_whole_sets(texts, words, percent, common)), percent))
+        return _with_sets(pairs, checkpointed(_sets(texts, words, value)))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        """(a, b, name_a, name_b) of the pairs that share a first shingle in every order and overlap far enough."""
+        met = sets_of(checkpointed(pairs.distinct()), lambda s: [
+            first_shingles(s, _is_common(s, common), k, percent) for k in range(1, ORDERS)])
+        for k in range(ORDERS - 1):
+            met = met.where(F.arrays_overlap(F.col("value_a")[k], F.col("value_b")[k]))
+        whole = sets_of(checkpointed(met.select("a", "b").distinct()), lambda s: [s])
+        one, other = F.col("value_a")[0], F.col("value_b")[0]
+        near = _enough(F.size(F.array_intersect(one, other)), F.size(one), F.size(other), percent)
+        return checkpointed(whole.where(near).select("a", "b", "name_a", "name_b"))
 
     stars = links(met.where((F.col("key") != F.col("hub.key")) & _enough(
         F.least("most", "hub.most"), F.col("n"), F.col("hub.n"), percent)).select(F.col("key").alias("a"), F.col("hub.key").alias("b")))
