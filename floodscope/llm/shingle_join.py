@@ -32,6 +32,8 @@ PERCENT = 90
 ORDERS = 3
 # Shingles with this share of all count as common; at most 2 / COMMON_SHARE do, few enough to hand to every task.
 COMMON_SHARE = 2e-6
+# Rows of two numbers that are handed to every task at most.
+BROADCAST_ROWS = 1_000_000
 # Bytes of a text that are hashed at a time.
 PART_BYTES = 1 << 20
 SPACES = b" \t\n\v\f\r"
@@ -225,6 +227,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHIN
 
     def sets_of(pairs: DataFrame, value: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
         wanted = names.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key", "left_semi").drop("key")
+        wanted = checkpointed(wanted)
+        if wanted.count() <= BROADCAST_ROWS:  # texts stay where they are; more rows than this meet them in a shuffle
+            wanted = F.broadcast(wanted)
         texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.name) & (rows.body == wanted.body)).select("name", "text")
         return _with_sets(pairs, checkpointed(_sets(texts, words, value)))
 
