@@ -10,7 +10,7 @@ nobody together.  They are found by exact local counts: what is common in the co
 in some part of it.  A large family of near copies still meets under the shingles of its common
 text.  There, each member is first compared with one central member, the one with the
 fewest shingles of its own.  Afterwards only sets that are not yet linked meet, and only if
-their numbers of common and own shingles allow a link at all.
+the shingles behind the one they meet under suffice for a link.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodscope.operators.graph import connected_components
-from floodscope.session import checkpointed
+from floodscope.session import work_dir
 from floodscope.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -133,8 +133,8 @@ def _is_common(tokens: np.ndarray, common: np.ndarray) -> np.ndarray:
 def _listings(docs: DataFrame, words: int, percent: int, common: np.ndarray, under_common: bool) -> DataFrame:
     """(shingle, key, n, most): every set under its first shingles in the first order, common ones or the others.
 
-    ``most`` bounds what the set shares with others it meets there: under a common shingle,
-    all its common ones, because sets that share another one meet under that as well.
+    ``most`` bounds what the set shares with others that it meets there first: this shingle and
+    those behind it.
     """
     least = -(-percent // (100 - percent))  # smaller sets can only be equal
 
@@ -143,11 +143,10 @@ def _listings(docs: DataFrame, words: int, percent: int, common: np.ndarray, und
             sets = {_key(s): s for s in (shingles(text, words) for text in batch.column("text").to_pylist()) if len(s) >= least}
             firsts, rows = [np.empty(0, np.uint64)], []
             for key, tokens in sets.items():
-                known = _is_common(tokens, common)
-                first = first_shingles(tokens, known, 0, percent)
-                first = first[_is_common(first, common) == under_common]
-                firsts.append(first)
-                rows += [(key, len(tokens), int(known.sum()) if under_common else len(tokens))] * len(first)
+                first = first_shingles(tokens, _is_common(tokens, common), 0, percent)
+                at = np.flatnonzero(_is_common(first, common) == under_common)
+                firsts.append(first[at])
+                rows += [(key, len(tokens), len(tokens) - k) for k in at.tolist()]
             keys, n, most = zip(*rows) if rows else ((),) * 3
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(firsts).view(np.int64)), pa.array(keys, pa.binary()),
                                               pa.array(n, pa.int32()), pa.array(most, pa.int32())], ["shingle", "key", "n", "most"])
@@ -155,6 +154,13 @@ def _listings(docs: DataFrame, words: int, percent: int, common: np.ndarray, und
     return docs.select("text").mapInArrow(run, "shingle bigint, key binary, n int, most int")
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder, where columns take far less room than in a checkpoint."""
+    path = work_dir(df.sparkSession, "shingle-join")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _sets(docs: DataFrame, words: int, value: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
     """(name, key, value): what is wanted of the set of every row of (name, text), as lists of shingles."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +211,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHIN
     of equal sets but link no others; rows that share an id share a component.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).withColumn("body", F.xxhash64("text"))
-    found = checkpointed(_set_facts(rows, words))
+    found = _stored(_set_facts(rows, words))
     facts = found.where("key is not null")
     total = facts.agg(F.sum("n")).first()[0] or 0
     often = found.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times")) \
@@ -220,35 +226,35 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHIN
         .where("first != last").drop("first", "last")
     shared = _listings(rows, words, percent, common, True)
     hubs = shared.groupBy("shingle").agg(F.min(central).alias("hub"))
-    met = checkpointed(rare.unionByName(shared.join(F.broadcast(hubs), "shingle")))
+    hub = F.when(_enough(F.least("most", "hub.most"), F.col("n"), F.col("hub.n"), percent), F.col("hub.key"))
+    met = _stored(rare.unionByName(shared.join(F.broadcast(hubs), "shingle")).withColumn("hub", hub))
 
     named = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "body")).alias("least")
     names = facts.where("n > 0").groupBy("key").agg(named).select("key", F.col("least.doc_id").alias("name"), "least.body")
 
     def sets_of(pairs: DataFrame, value: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
         wanted = names.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key", "left_semi").drop("key")
-        wanted = checkpointed(wanted)
+        wanted = _stored(wanted)
         if wanted.count() <= BROADCAST_ROWS:  # texts stay where they are; more rows than this meet them in a shuffle
             wanted = F.broadcast(wanted)
         texts = rows.join(wanted, rows.doc_id.eqNullSafe(wanted.name) & (rows.body == wanted.body)).select("name", "text")
-        return _with_sets(pairs, checkpointed(_sets(texts, words, value)))
+        return _with_sets(pairs, _stored(_sets(texts, words, value)))
 
     def links(pairs: DataFrame) -> DataFrame:
         """(a, b, name_a, name_b) of the pairs that share a first shingle in every order and overlap far enough."""
-        met = sets_of(checkpointed(pairs.distinct()), lambda s: [
+        met = sets_of(_stored(pairs.distinct()), lambda s: [
             first_shingles(s, _is_common(s, common), k, percent) for k in range(1, ORDERS)])
         for k in range(ORDERS - 1):
             met = met.where(F.arrays_overlap(F.col("value_a")[k], F.col("value_b")[k]))
-        whole = sets_of(checkpointed(met.select("a", "b").distinct()), lambda s: [s])
+        whole = sets_of(_stored(met.select("a", "b").distinct()), lambda s: [s])
         one, other = F.col("value_a")[0], F.col("value_b")[0]
         near = _enough(F.size(F.array_intersect(one, other)), F.size(one), F.size(other), percent)
-        return checkpointed(whole.where(near).select("a", "b", "name_a", "name_b"))
+        return _stored(whole.where(near).select("a", "b", "name_a", "name_b"))
 
-    stars = links(met.where((F.col("key") != F.col("hub.key")) & _enough(
-        F.least("most", "hub.most"), F.col("n"), F.col("hub.n"), percent)).select(F.col("key").alias("a"), F.col("hub.key").alias("b")))
+    stars = links(met.where("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")))
     joined = connected_components(stars, "a", "b")
     listed = met.join(joined, met.key == joined.node, "left").withColumn("component", F.coalesce("component", "key"))
-    more = links(_open_pairs(checkpointed(listed.select("shingle", "n", "most", "key", "component")), percent))
+    more = links(_open_pairs(_stored(listed.select("shingle", "n", "most", "key", "component")), percent))
 
     classes = connected_components(stars.unionByName(more), "name_a", "name_b")
     classes = names.join(classes, F.col("name") == F.col("node"), "left").select("key", F.coalesce("component", "name").alias("component_id"))
