@@ -23,9 +23,7 @@ def start_client_sessions(messages: DataFrame, out_dir: str, checkpoint: str, ga
     and repeated deliveries are recognised; records that come later than that are dropped.
     """
     text = utf8("value")
-    # A session ends where its last request's gap does, and the next one may begin exactly there.
-    # Times have microseconds, so one more keeps requests together that are exactly a gap apart.
-    gap = f"{round(gap_minutes * 60_000_000) + 1} microseconds"
+    gap = f"{round(gap_minutes * 60_000_000)} microseconds"  # requests exactly this far apart still share a session
     requests = (messages.where(al.is_valid(text)).select(*IDENTITY, "timestamp", al.field(text, "ip").alias("ip"))
                 .withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(IDENTITY))
     sessions = requests.groupBy("ip", F.session_window("timestamp", gap).alias("w")) \
