@@ -8,6 +8,7 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -300,3 +301,26 @@ def test_quality_follows_labels_and_shrinks_small_hosts(spark):
     found = quality.score_quality(table, labels, "host", "host").collect()
     assert len(found) == 300
     assert all((r.quality > 0.5) == (r.doc_id % 3 > 0) for r in found)
+
+
+@pytest.mark.parametrize("html,text", [
+    ('<main class="site-main no-sidebar"><p>story</p></main>', "story"),
+    ('<article class="post has-comments related"><p>story</p></article>', "story"),
+    ("<form><article><p>story</p></article></form>", "story"),
+    ('<div class="banner"><main>story</main>sale</div>', "story"),
+    ('<article><h2 id="related">Related work</h2><p id="share">Share it</p></article>', "Related work\nShare it"),
+    ('<article>story<div class="comments"><article>reader</article></div><div class="site-menu">x</div></article>', "story"),
+    ('<article>story</article><ol id="comments"><li><article class="comment">reader</article></ol>', "story"),
+    ("<aside><p>teaser</aside><main><p>story <button>buy</button> goes on</main>", "story goes on"),
+    ("<article><i>a<p>b</i> c<p>d</article>e", "a\nb c\nd"),
+])
+def test_names_and_forms_do_not_hide_articles(html, text):
+    assert html_text.page_text(html, True) == text
+
+
+def test_broken_markup_takes_linear_time():
+    n = 100_000
+    start = time.process_time()
+    for html in ("<b>" * n + "</i>" * n, "<i><div>" + "<b>" * n + "</i>" * n, "<p><b>" * n + "</div>" * n, "<div>" * n + "</p>" * n):
+        assert html_text.page_text(f"<article>story{html}</article>", True) == "story"
+    assert time.process_time() - start < 60
