@@ -13,6 +13,7 @@ corpus, and the classifier returns to the rows as the set of patterns it accepts
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,7 @@ from floodscope.sources.tables import read_table
 PATTERNS = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){11,}+",  # shorter runs are no cards
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CANDIDATES = {
@@ -43,9 +44,18 @@ KINDS = list(PATTERNS)
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 # Words that announce personal data, in the languages of the corpus.
 CUES = r"(?i)(?:phone|tel|call|mobile|fax|contact|mail|address|telefon|anruf|adresse|tél|courriel|teléfono|correo|\+[0-9]{1,3})\W{0,3}$"
-# Area codes never start with 0 or 1; top-level domains that addresses commonly use.
-GAZETTEER = {"phone": r"^\(?[2-9]", "email": r"(?i)(?:com|org|net|edu|gov|de|fr|es|io)$", "ip": r"^(?:2|fc|fd|fe80)"}
+# Words that announce another number or name: what follows is a known counter-example.
+COUNTER_CUES = r"(?i)\b(?:order|invoice|ref|reference|ticket|item|part|serial|version|bestellung|rechnung|commande|facture|pedido|factura)\W{0,3}$"
+# Area codes and exchanges of the North American numbering plan start with 2 to 9 and do not end in 11, and no
+# area code has a 9 in the middle; common top-level domains; prefixes of assigned IPv6 ranges.
+GAZETTEER = {"phone": r"^\(?[2-9](?!11)[0-8][0-9]\)?[\x20.-]?[2-9](?!11)[0-9]{2}",
+             "email": r"(?i)(?:com|org|net|edu|gov|info|eu|at|be|ca|ch|de|es|fr|io|it|jp|mx|nl|pl|se|uk|us)$",
+             "ip": r"(?i)^(?:2|fc|fd|fe80)"}
+# Candidates that all labelers accept or reject, added to those found with this share of their number, so that
+# the estimate knows which side is which however one-sided the texts are.
+ANCHOR_SHARE = 0.1
 CONTEXT_CHARS = 16
+CHUNK = 64
 VOTES = ("shape", "gazetteer", "context")
 
 
@@ -69,18 +79,42 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _sum(lengths: Column) -> Column:
+    return F.aggregate(lengths, F.lit(0), lambda total, p: total + p["skipped"] + p["length"])
+
+
 def _located(text: Column, matches: Column, pattern: str) -> Column:
-    """Array of (start, end, value) for the successive matches of ``pattern``; ends are exclusive."""
-    gaps = F.split(text, pattern, -1)  # the text between the matches gives their places
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    """Array of (start, end, value, before, after) for the successive matches of ``pattern``; ends are exclusive.
+
+    The text between the matches gives their places: the lengths are summed up in chunks, so the
+    work grows with the number of matches.  ``before`` and ``after`` are the text around a match,
+    up to the next match.
+    """
+    gaps = F.split(text, pattern, -1)
+    pieces = _let(gaps, lambda g: F.transform(F.filter(
+        F.arrays_zip(g.alias("gap"), matches.alias("value"), F.slice(g, F.lit(2), F.size(g)).alias("next")), lambda p: p["value"].isNotNull()),
+        lambda p: F.struct(F.length(p["gap"]).alias("skipped"), F.length(p["value"]).alias("length"), p["value"].alias("value"),
+                           F.right(p["gap"], F.lit(CONTEXT_CHARS)).alias("before"), F.left(p["next"], F.lit(1)).alias("after"))))
+    chunks = _let(pieces, lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_) / CHUNK).cast("int")), lambda c: F.slice(all_, c * CHUNK + 1, F.lit(CHUNK))))
+
+    def placed(chunk: Column, begin: Column) -> Column:
+        def place(piece: Column, nth: Column) -> Column:
+            start = begin + _sum(F.slice(chunk, F.lit(1), nth)) + piece["skipped"]
+            return F.struct(start.alias("start"), (start + piece["length"]).alias("end"), *[piece[c].alias(c) for c in ("value", "before", "after")])
+
+        return F.transform(chunk, place)
 
-    def step(done: Column, k: Column) -> Column:
-        start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + F.length(F.get(gaps, k))
-        value = F.get(matches, k)
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + F.length(value)).alias("end"),
-                                               value.alias("value"))))
+    def joined(chunks: Column) -> Column:
+        begins = F.aggregate(chunks, F.array(F.lit(0)), lambda done, c: F.concat(done, F.array(F.element_at(done, -1) + _sum(c))))
+        return F.flatten(F.zip_with(chunks, F.slice(begins, F.lit(1), F.size(chunks)), placed))
 
-    return F.when(F.size(matches) > 0, F.aggregate(F.sequence(F.lit(0), F.size(matches) - 1), none, step)).otherwise(none)
+    return _let(chunks, joined)
 
 
 def _spans(docs: DataFrame, patterns: dict[str, str], prefix: str) -> DataFrame:
@@ -99,14 +133,11 @@ def _valid_spans(kind: str) -> Column:
 
 def _described(kind: str, span: Column) -> Column:
     """A candidate with the votes of the labelers and its features, as one pattern string."""
-    before = F.substr(F.col("text"), F.greatest(span["start"] + 1 - CONTEXT_CHARS, F.lit(1)),
-                      F.least(span["start"], F.lit(CONTEXT_CHARS)))
-    after = F.substr(F.col("text"), span["end"] + 1, F.lit(1))
-    value = span["value"]
+    before, after, value = span["before"], span["after"], span["value"]
     shape = {"phone": r"^(?:\([0-9]{3}\) ?|[0-9]{3}([ .-]))[0-9]{3}[ .-][0-9]{4}$", "email": r"[\[(](?:dot|DOT)[\])]|\.",
              "ip": "[0-9]"}[kind]
     votes = [value.rlike(shape), value.rlike(GAZETTEER[kind]), before.rlike(CUES)]
-    features = [F.lit(kind), before.rlike(r"\s$").cast("int"), after.rlike(r"^[\s.,;]?$").cast("int"),
+    features = [F.lit(kind), before.rlike(COUNTER_CUES).cast("int"), votes[1].cast("int"), votes[2].cast("int"), before.rlike(r"\s$").cast("int"), after.rlike(r"^[\s.,;]?$").cast("int"),
                 value.contains("(").cast("int"), F.length(value).cast("string")]
     return F.struct(F.lit(KINDS.index(kind)).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
                     F.concat_ws("|", *[v.cast("int").cast("string") for v in votes]).alias("votes"),
@@ -141,10 +172,11 @@ def estimate(counts: dict[tuple[int, ...], float], rounds: int = 50) -> dict[tup
     smoothed, so a labeler that always votes alike stays uninformative.
     """
     belief = {v: (sum(v) + 0.5) / (len(v) + 1) for v in counts}
+    anchors = 1 + ANCHOR_SHARE * sum(counts.values())
     for _ in range(rounds):
-        real = sum(n * belief[v] for v, n in counts.items())
-        other = sum(counts.values()) - real
-        yes = [sum(n * belief[v] for v, n in counts.items() if v[k]) for k in range(len(VOTES))]
+        accepted = sum(n * belief[v] for v, n in counts.items())
+        real, other = accepted + anchors, sum(counts.values()) - accepted + anchors
+        yes = [anchors + sum(n * belief[v] for v, n in counts.items() if v[k]) for k in range(len(VOTES))]
         no = [sum(n * (1 - belief[v]) for v, n in counts.items() if v[k]) for k in range(len(VOTES))]
         for v in counts:
             p, q = real + 1, other + 1
@@ -158,15 +190,20 @@ def estimate(counts: dict[tuple[int, ...], float], rounds: int = 50) -> dict[tup
 def accepted_features(patterns: list[tuple[str, str, int]], threshold: float = 0.5) -> list[str]:
     """Feature patterns that the naive Bayes span classifier takes for personal data.
 
-    ``patterns`` holds (votes, features, count) rows.
+    ``patterns`` holds (votes, features, count) rows.  Candidates announced as something else are
+    counter-examples whatever the labelers say, and are never accepted.
     """
+    def counter_example(features: str) -> bool:
+        return features.split("|")[1] == "1"
+
     counts: dict[tuple[int, ...], float] = defaultdict(float)
-    for votes, _, n in patterns:
-        counts[tuple(map(int, votes.split("|")))] += n
+    for votes, features, n in patterns:
+        if not counter_example(features):
+            counts[tuple(map(int, votes.split("|")))] += n
     belief = estimate(counts)
     total, seen = [1.0, 1.0], defaultdict(lambda: [1.0, 1.0])
     for votes, features, n in patterns:
-        p = belief[tuple(map(int, votes.split("|")))]
+        p = 0.0 if counter_example(features) else belief[tuple(map(int, votes.split("|")))]
         for place, value in enumerate(features.split("|")):
             seen[place, value][0] += n * p
             seen[place, value][1] += n * (1 - p)
@@ -176,7 +213,7 @@ def accepted_features(patterns: list[tuple[str, str, int]], threshold: float = 0
         parts = [seen[x] for x in enumerate(features.split("|"))]
         return reduce(lambda o, s: o * (s[0] / total[0]) / (s[1] / total[1]), parts, total[0] / total[1])
 
-    return sorted({f for _, f, _ in patterns if odds(f) > threshold / (1 - threshold)})
+    return sorted({f for _, f, _ in patterns if not counter_example(f) and odds(f) > threshold / (1 - threshold)})
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

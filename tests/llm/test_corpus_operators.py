@@ -324,3 +324,49 @@ def test_broken_markup_takes_linear_time():
     for html in ("<b>" * n + "</i>" * n, "<i><div>" + "<b>" * n + "</i>" * n, "<p><b>" * n + "</div>" * n, "<div>" * n + "</p>" * n):
         assert html_text.page_text(f"<article>story{html}</article>", True) == "story"
     assert time.process_time() - start < 60
+
+
+def _added(spark, texts):
+    found = personal_data.personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    return {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.added] for r in found.collect()}
+
+
+def test_order_numbers_are_no_phone_numbers(spark):
+    orders = [f"order 1{n:02}-555-{n:04}" for n in range(80)] + [f"invoice 415-555-{n:04} sent" for n in range(40)]
+    assert not any(_added(spark, orders).values())  # also when a corpus holds nothing else
+    phones = [f"phone 415-555-{n:04} now" for n in range(60)]
+    found = _added(spark, orders + phones)
+    assert [found[n] for n in range(len(orders))] == [[]] * len(orders)
+    assert all(found[len(orders) + n] == [f"415-555-{n:04}"] for n in range(60))
+
+
+def test_long_tables_of_figures_and_addresses(spark):
+    figures = ", ".join(str(RNG.randrange(10**5)) for _ in range(200_000))
+    mails = " ".join(f"é{n} a{n}@b.cd" for n in range(20_000))
+    start = time.time()
+    found = personal_data.find_spans(spark.createDataFrame([(1, figures), (2, mails)], "doc_id int, text string")).orderBy("doc_id").collect()
+    assert time.time() - start < 120
+    assert found[0].base == []
+    assert [(s.start, s.end) for s in found[1].base] == [m.span() for m in re.finditer(r"a\d+@b\.cd", mails)]
+
+
+def test_base_spans_equal_the_plain_patterns(spark):
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    # Made-up texts of the characters that the patterns look at.
+    texts = ["".join(RNG.choice("0123456789 -.+()@aé,") for _ in range(400)) for _ in range(60)]
+    texts += ["".join(RNG.choice("4111 -") for _ in range(300)) for _ in range(60)]
+
+    def valid(kind, text):
+        digits = [int(c) for c in text if c.isdigit()]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in text.split("."))
+        if kind == "card":
+            return 12 <= len(digits) <= 19 and sum(sum(divmod(d * (1 + k % 2), 10)) for k, d in enumerate(digits[::-1])) % 10 == 0
+        return kind == "email" or 9 <= len(digits) <= 15
+
+    found = personal_data.find_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    got = {r.doc_id: [(s.start, s.kind, s.end) for s in r.base] for r in found.collect()}
+    want = {n: sorted((m.start(), k, m.end()) for k, kind in enumerate(personal_data.KINDS)
+                      for m in re.finditer(plain[kind], text) if valid(kind, m.group())) for n, text in enumerate(texts)}
+    assert got == want and sum(map(len, want.values())) > 50
