@@ -32,8 +32,11 @@ from floodscope.sources.tables import read_table
 
 LENGTH = 100
 GRAM = 32
-# Runs compared in one group, and words of 8 bytes sorted before the tries take over.
-RUNS_PER_GROUP = 20_000
+# Runs compared in one group on average: each holds about 35 strings, so a group takes some 50 MB.
+RUNS_PER_GROUP = 4_000
+# A gram with more runs than this is dealt out by string, because one group could not hold it.
+CROWDED_RUNS = 8_000
+# Words of 8 bytes sorted before the tries take over.
 SHALLOW_WORDS = 4
 # Among one of COMMON_PARTS parts of the documents, a gram is common if it has at least COMMON_RUNS runs and
 # COMMON_SHARE of the runs of all such grams.  So at most 1 / COMMON_SHARE are, few enough to broadcast.
@@ -161,10 +164,10 @@ def _repeated(table: pa.Table) -> pa.Table:
     ends = np.cumsum([0, *map(len, bodies)])
     data = np.frombuffer(b"".join(bodies) + bytes(8), np.uint8)
     padded = -(-LENGTH // 8) * 8
-    cut = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[ends[own] + nth] if len(own) else np.empty((0, LENGTH), np.uint8)
     strings = np.zeros((len(own), padded), np.uint8)
-    strings[:, :LENGTH] = cut
-    kind = equal_strings(strings.view(">u8").astype(np.uint64), table.column("gram").to_numpy()[own])
+    if len(own):
+        strings[:, :LENGTH] = np.lib.stride_tricks.sliding_window_view(data, LENGTH)[ends[own] + nth]
+    kind = equal_strings(strings.view(np.uint64), table.column("gram").to_numpy()[own])
     order = np.lexsort((start[own] + nth, doc[own], kind))
     new = np.append(True, kind[order][1:] != kind[order][:-1])[:len(order)]
     first = order[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else order
@@ -191,9 +194,9 @@ def _common_grams(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_strings(cut: DataFrame) -> DataFrame:
-    """What ``_repeated`` finds, for runs of grams too common for one group: equal strings meet by their hash."""
+    """What ``_repeated`` finds, for runs of grams too common for one group: equal strings meet by a 128-bit hash."""
     strings = cut.select("doc_id", "start", "body", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("nth")).select(
-        F.xxhash64(F.substring("body", F.col("nth") + 1, LENGTH)).alias("string"),
+        F.unhex(F.md5(F.substring("body", F.col("nth") + 1, LENGTH))).alias("string"),
         F.struct("doc_id", (F.col("start") + F.col("nth")).alias("start")).alias("place"))
     # Aggregated in each task before the shuffle, so a string that all runs hold stays small.
     first = checkpointed(strings.groupBy("string").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1"))
@@ -221,7 +224,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     mixed = open_runs.where("not again")
     groups = mixed.count() // RUNS_PER_GROUP + 1
     # Grams that the part of the documents did not show as common, but that one group could not hold.
-    crowded = mixed.where("not common").groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > RUNS_PER_GROUP)
+    crowded = mixed.where("not common").groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED_RUNS)
     wanted = mixed.join(crowded, "gram", "left").groupBy("doc_id").agg(F.collect_list(
         F.struct("gram", "start", "count", (F.col("common") | F.col("n").isNotNull()).alias("crowded"))).alias("runs"))
     cut = docs.join(wanted, docs.doc_id.eqNullSafe(wanted.doc_id)).select(docs.doc_id, "body", F.explode("runs").alias("r"))

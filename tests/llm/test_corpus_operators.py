@@ -150,6 +150,7 @@ def test_passage_quoted_in_many_surroundings(spark, monkeypatch, common_runs):
     monkeypatch.setattr(substring_dedup, "COMMON_PARTS", 1)
     monkeypatch.setattr(substring_dedup, "COMMON_RUNS", common_runs)
     monkeypatch.setattr(substring_dedup, "RUNS_PER_GROUP", 10)
+    monkeypatch.setattr(substring_dedup, "CROWDED_RUNS", 10)
     rows = [*ROWS, *((100 + k, f"{_text(12)} {PASSAGE} {_text(12)}") for k in range(60))]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
     assert [(*r[:4], bytes(r[4])) for r in _rows(substring_dedup.without_repeats(docs))] == _without_repeats(rows)
