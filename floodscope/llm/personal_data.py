@@ -114,7 +114,8 @@ def _located(text: Column, matches: Column, pattern: str) -> Column:
         begins = F.aggregate(chunks, F.array(F.lit(0)), lambda done, c: F.concat(done, F.array(F.element_at(done, -1) + _sum(c))))
         return F.flatten(F.zip_with(chunks, F.slice(begins, F.lit(1), F.size(chunks)), placed))
 
-    return _let(chunks, joined)
+    none = F.array().cast("array<struct<start:int,end:int,value:string,before:string,after:string>>")
+    return F.when(F.size(matches) > 0, _let(chunks, joined)).otherwise(none)  # most texts hold no match of most kinds
 
 
 def _spans(docs: DataFrame, patterns: dict[str, str], prefix: str) -> DataFrame:
