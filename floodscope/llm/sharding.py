@@ -89,10 +89,10 @@ def shard_rows(rows: DataFrame, shards: int, map_dir: str, version: int = 1, id_
     for vslot, shard in sorted(slot_map.items()):
         starts.append((vslot, shard, filled[shard]))
         filled[shard] += stats[vslot][0]
-    lookup = F.broadcast(spark.createDataFrame(starts, "vslot int, shard int, start bigint"))  # one row per slot
+    lookup = F.broadcast(spark.createDataFrame(starts, "vslot int, shard int, __start bigint"))  # one row per slot
     place = F.row_number().over(Window.partitionBy("vslot").orderBy(id_col))
-    return placed.withColumn("place", place).join(lookup, "vslot") \
-        .withColumn("slot", F.col("start") + F.col("place") - 1).drop("place", "start")
+    return placed.withColumn("__place", place).join(lookup, "vslot") \
+        .withColumn("slot", F.col("__start") + F.col("__place") - 1).drop("__place", "__start")
 
 
 def shard_documents(spark: SparkSession, root: str, shards: int = 40, map_dir: str | None = None) -> DataFrame:

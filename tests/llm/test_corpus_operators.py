@@ -221,7 +221,9 @@ def test_best_fit_needs_no_more_than_plain_best_fit_decreasing():
 
 def test_shards_are_even_and_places_gapless(spark, scratch):
     rows = spark.createDataFrame([(i, 16 + RNG.randrange(2000)) for i in range(3000)] + [(None, 16)], "doc_id bigint, size bigint")
+    rows = rows.withColumns({c: F.lit("taken") for c in ("start", "place", "shard")})
     out = sharding.shard_rows(rows, 10, scratch).collect()
+    assert {(r.start, r.place) for r in out} == {("taken", "taken")}
     load, places = Counter(), defaultdict(list)
     for r in out:
         load[r.shard] += r["size"]
