@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dotted quad of 1-3 digit decimal numbers, each captured.
-IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})$"
+IPV4_PATTERN = r"^([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\.([0-9]{1,3})\z"
 # An address, or a range of addresses: the address and its prefix length.
 RANGE_PATTERN = r"^([0-9A-Fa-f.:]+)(/([0-9]{1,3}))?\z"
 

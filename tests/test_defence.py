@@ -104,3 +104,8 @@ def test_only_dotted_quads_have_a_number(spark):
     texts = ["1.2.3.4", "001.2.3.4", "1.2.3", "1.2.3.4.5", "256.1.1.1", "a.b.c.d", None]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(ipv4_number("t")).collect()
     assert [r[0] for r in rows] == [16909060, 16909060, None, None, None, None, None]
+
+
+def test_an_address_ends_where_its_text_does(spark):
+    rows = spark.createDataFrame([("1.2.3.4",), ("1.2.3.4\u2028",), ("1.2.3.4\n",)], "ip string")
+    assert [r[0] for r in rows.select(ipv4_number("ip")).collect()] == [16909060, None, None]
