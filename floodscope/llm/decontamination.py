@@ -72,7 +72,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     """(doc_id, n_words, n_hit, item_ids), one row per document.
 
     ``n_hit`` counts the words inside any occurrence of a test window, ``item_ids`` lists
-    the items found, sorted as strings.  Rows repeated with one id share their hits.
+    the items found, sorted as strings.  Rows repeated with one id share their hits, and so do
+    rows without an id.
     """
     found = contaminated_words(docs, items, window, id_col=id_col, text_col=text_col)
     # A document's hits are bounded by its own length, so they fit wherever its text did.
@@ -82,7 +83,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, id_co
     hit = hit.select("doc_id", "item_ids", F.size(F.array_distinct(covered)).cast("bigint").alias("n_hit"))
     n_words = F.size(F.array_remove(F.split(text_or_empty(text_col), CASED_SEPARATORS), ""))
     counts = docs.select(F.col(id_col).alias("doc_id"), n_words.cast("bigint").alias("n_words"))
-    return counts.join(hit, "doc_id", "left").select(
+    hit = hit.withColumnRenamed("doc_id", "hit_id")
+    return counts.join(hit, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
 

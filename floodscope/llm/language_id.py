@@ -124,6 +124,16 @@ def identify(docs: DataFrame, profiles: Profiles, id_col: str = "doc_id", text_c
     return rows.mapInArrow(run, f"doc_id {rows.schema[0].dataType.simpleString()}, lang_pred string, score double")
 
 
+def language_of(text: Column, profiles: Profiles) -> Column:
+    """The language of ``text`` as a column, so that documents can be judged where they lie; values as in ``identify``."""
+    @F.arrow_udf("string")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([classify(t, profiles)[0] for t in texts.to_pylist()], pa.string())
+
+    # Spark would work out a deterministic function again for every later use.
+    return run.asNondeterministic()(text)
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A fixed quarter of all documents, kept from training to measure accuracy."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))

@@ -6,12 +6,14 @@ tables.  Filters return the kept documents with all their columns.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodscope.llm.decontamination import contaminated_words
 from floodscope.llm.exact_dedup import exact_duplicates
-from floodscope.llm.language_id import UNDETERMINED, held_out, identify, learn_profiles
+from floodscope.llm.language_id import UNDETERMINED, held_out, language_of, learn_profiles
 from floodscope.llm.packing import pack_texts
 from floodscope.llm.simhash import near_duplicates
 from floodscope.llm.text import fold_ascii, text_or_empty
@@ -41,13 +43,19 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return rows.join(dropped.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti")
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that cannot have a language: null texts and texts without a letter.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str, wanted: Collection[str] | None = None) -> DataFrame:
+    """Keep documents in the ``wanted`` languages, or in any, and fill in ``lang`` where it is null.
 
-    All others stay, also when no document is labelled and their languages are unknown.
+    The text decides, not its label.  Null texts and texts without a letter have no language
+    and go.  When no document is labelled, languages are unknown: all other texts then stay,
+    unless certain languages are wanted.  Every document is judged in place, without a shuffle.
     """
-    found = identify(_keyed(docs), learn_profiles(docs.where(~held_out())))
-    return _without(docs, found.where(F.col("lang_pred") == UNDETERMINED)).select("doc.*")
+    found = language_of(F.col("text"), learn_profiles(docs.where(~held_out())))
+    judged = docs.select(F.struct("*").alias("doc"), found.alias("found"))
+    kept = judged.where(F.coalesce(F.col("found") != UNDETERMINED, F.lit(True)))
+    if wanted is not None:
+        kept = kept.where(F.col("found").isin(list(wanted)))
+    return kept.select(F.col("doc").withField("lang", F.coalesce("doc.lang", "found")).alias("doc")).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

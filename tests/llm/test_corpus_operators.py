@@ -89,6 +89,13 @@ def test_contamination(spark, docs):
     assert _rows(by_block) == _rows(decontamination.contaminated_words(docs, table))
 
 
+def test_contamination_of_documents_without_an_id(spark):
+    item = " ".join(f"w{n}" for n in range(12))
+    table = spark.createDataFrame([(None, f"so {item} so"), (2, "clean")], "doc_id bigint, text string")
+    found = decontamination.contamination(table, spark.createDataFrame([("i", item)], "item_id string, text string"))
+    assert _rows(found) == _rows(spark.createDataFrame([(None, 14, 12, ["i"]), (2, 1, 0, [])], found.schema))
+
+
 def _simhash(text):
     w = [x for x in re.split(r"[\x20\x09-\x0D]+", _fold(text)) if x]
     hashes = [xxhash.xxh64_intdigest(" ".join(w[k:k + 4]).encode(), 42) for k in range(max(1, len(w) - 3))] if w else []

@@ -36,3 +36,18 @@ def test_documents_without_any_language_label_stay(spark, scratch):
     rows = [(1, "some words", None), (2, "more words", None), (3, None, None), (4, "12 !", None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     assert sorted(r.doc_id for r in stages.keep_known_languages(spark, docs, scratch).collect()) == [1, 2]
+    assert stages.keep_known_languages(spark, docs, scratch, wanted=["en"]).isEmpty()
+
+
+def test_only_wanted_languages_stay_and_labels_are_filled_in(spark, scratch):
+    """Made-up texts of two languages; some have no label, a wrong one, or further columns."""
+    texts = {"en": "the house and the garden with the old tree", "de": "das haus und der garten mit dem alten baum"}
+    rows = [(n, f"{texts[lang]} {n}", lang if n % 5 else None, "x") for n in range(60) for lang in [("en", "de")[n % 2]]]
+    rows += [(60, texts["de"], "en", "x"), (61, None, "en", "x"), (62, "", None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, found string")
+    kept = stages.keep_known_languages(spark, docs, scratch)
+    assert kept.columns == docs.columns and "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+    want = [(n, text, lang or ("en", "de")[n % 2], found) for n, text, lang, found in rows[:61]]
+    assert sorted(map(tuple, kept.collect())) == want
+    german = stages.keep_known_languages(spark, docs, scratch, wanted=["de"]).collect()
+    assert sorted(r.doc_id for r in german) == [*range(1, 60, 2), 60]
