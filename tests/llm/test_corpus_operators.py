@@ -93,7 +93,7 @@ def test_contamination_of_documents_without_an_id(spark):
     item = " ".join(f"w{n}" for n in range(12))
     table = spark.createDataFrame([(None, f"so {item} so"), (2, "clean")], "doc_id bigint, text string")
     found = decontamination.contamination(table, spark.createDataFrame([("i", item)], "item_id string, text string"))
-    assert _rows(found) == _rows(spark.createDataFrame([(None, 14, 12, ["i"]), (2, 1, 0, [])], found.schema))
+    assert sorted(map(tuple, found.collect()), key=str) == [(2, 1, 0, []), (None, 14, 12, ["i"])]
 
 
 def _simhash(text):
