@@ -11,6 +11,9 @@ These jobs run until they are stopped, and resume from ``<out>/_checkpoint``:
     python -m floodscope ship --root /logs --out /data/topics
     python -m floodscope watch --root /data/topics --out /data/floods --param family=web
     python -m floodscope detect --root /data/topics/records --out /data/live --param family=web
+
+With ``--brokers host:9092`` they use Kafka: ship sends there, watch and detect read from there
+and need no ``--root``.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from floodscope.session import build_session
 from floodscope.streaming import jobs
-from floodscope.streaming.sources import parquet_messages, stored_messages
+from floodscope.streaming.sources import kafka_messages, parquet_messages, stored_messages
 
 
 def _value(text: str):
@@ -40,14 +43,16 @@ def ship(spark: SparkSession, root: str, out: str, **params) -> StreamingQuery:
     return jobs.start_tree_to_topics(spark, root, out, f"{out}/_checkpoint", **params)
 
 
-def detect(spark: SparkSession, root: str, out: str, family: str = "web", **params) -> StreamingQuery:
+def detect(spark: SparkSession, root: str | None, out: str, family: str = "web", brokers: str | None = None, **params) -> StreamingQuery:
     """Report the clients that flood the topics of a family."""
-    return jobs.start_live_detector(parquet_messages(spark, root), family, out, f"{out}/_checkpoint", **params)
+    messages = kafka_messages(spark, brokers, family) if brokers else parquet_messages(spark, root)
+    return jobs.start_live_detector(messages, family, out, f"{out}/_checkpoint", **params)
 
 
-def watch(spark: SparkSession, root: str, out: str, family: str = "web", **params) -> StreamingQuery:
+def watch(spark: SparkSession, root: str | None, out: str, family: str = "web", brokers: str | None = None, **params) -> StreamingQuery:
     """Report the clients that flood the shipped topics, in batches of the records' own time."""
-    return jobs.start_record_time_detector(stored_messages(spark, root), family, out, f"{out}/_checkpoint", **params)
+    messages = kafka_messages(spark, brokers, family) if brokers else stored_messages(spark, root)
+    return jobs.start_record_time_detector(messages, family, out, f"{out}/_checkpoint", **params)
 
 
 SERVICES = {"ship": ship, "detect": detect, "watch": watch}
@@ -56,15 +61,22 @@ SERVICES = {"ship": ship, "detect": detect, "watch": watch}
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="floodscope", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="module.function below floodscope.plans, e.g. traffic.top_clients_per_day; ship, watch or detect")
-    parser.add_argument("--root", required=True, help="folder holding the input tables, log files or topic records")
+    parser.add_argument("--root", help="folder holding the input tables, log files or topic records")
+    parser.add_argument("--brokers", help="Kafka brokers that ship sends to, and watch and detect read from")
     parser.add_argument("--out", required=True, help="folder for the result (Parquet, overwritten)")
     parser.add_argument("--param", action="append", default=[], help="name=value passed to the job")
     parser.add_argument("--master", default=None, help="Spark master when not run by spark-submit")
     args = parser.parse_args(argv)
+    if args.brokers and args.job not in SERVICES:
+        parser.error("only ship, watch and detect use --brokers")
+    if not args.root and not (args.brokers and args.job != "ship"):
+        parser.error("--root is required")
 
     params = {k: _value(v) for k, v in (p.split("=", 1) for p in args.param)}
     spark = build_session(args.master)
     if args.job in SERVICES:
+        if args.brokers:
+            params["brokers"] = args.brokers
         SERVICES[args.job](spark, args.root, args.out, **params).awaitTermination()
         return
     module_name, func_name = args.job.rsplit(".", 1)
