@@ -34,6 +34,10 @@ ORDERS = 3
 COMMON_SHARE = 2e-6
 # Rows of two numbers that are handed to every task at most.
 BROADCAST_ROWS = 1_000_000
+# Numbers of 64 bits that mark for each bit whether an odd number of a set's shingles fall on it.
+MARKS = 8
+# Sets under one shingle that are compared directly; larger groups are first sorted out by size.
+DIRECT = 200
 # Bytes of a text that are hashed at a time.
 PART_BYTES = 1 << 20
 SPACES = b" \t\n\v\f\r"
@@ -92,6 +96,11 @@ def _key(tokens: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(tokens.tobytes())
 
 
+def _marks(tokens: np.ndarray) -> np.ndarray:
+    odd = np.bincount((tokens >> np.uint64(20)).astype(np.int64) % (64 * MARKS), minlength=64 * MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def first_shingles(tokens: np.ndarray, common: np.ndarray, order: int, percent: int) -> np.ndarray:
     """The first shingles of a set in one order; any set that overlaps far enough shares one of them."""
     many = len(tokens) - -(-percent * len(tokens) // 100) + 1
@@ -104,8 +113,8 @@ def first_shingles(tokens: np.ndarray, common: np.ndarray, order: int, percent:
 
 
 def _set_facts(docs: DataFrame, words: int) -> DataFrame:
-    """For each row of (doc_id, text, body) its set's size and key; for each batch the shingles common in it."""
-    names = ["doc_id", "body", "n", "key", "shingle", "times"]
+    """For each row of (doc_id, text, body) its set's size, key and marks; for each batch the shingles common in it."""
+    names = ["doc_id", "body", "n", "key", "marks", "shingle", "times"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,10 +128,11 @@ def _set_facts(docs: DataFrame, words: int) -> DataFrame:
                 pa.concat_arrays([batch.column("doc_id"), pa.array(blank, batch.column("doc_id").type)]),
                 pa.concat_arrays([batch.column("body"), pa.array(blank, pa.int64())]),
                 pa.array([*sizes, *blank], pa.int64()), pa.array([*map(_key, sets), *blank], pa.binary()),
+                pa.array([*map(_marks, sets), *blank], pa.list_(pa.int64())),
                 pa.concat_arrays([pa.array(none, pa.int64()), pa.array(found.view(np.int64))]),
                 pa.concat_arrays([pa.array(none, pa.int64()), pa.array(times, pa.int64())])], names)
 
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, body bigint, n bigint, key binary, "
+    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, body bigint, n bigint, key binary, marks array<bigint>, "
                                 "shingle bigint, times bigint")
 
 
@@ -177,6 +187,12 @@ def _enough(shared: Column, n_a: Column, n_b: Column, percent: int) -> Column:
     return shared * 100 >= (n_a + n_b - shared) * percent
 
 
+def _alike(percent: int) -> Column:
+    """Whether the marks of sets a and b allow a link: each differing mark takes a shingle that only one of them has."""
+    differing = sum(F.bit_count(F.col("marks_a")[k].bitwiseXOR(F.col("marks_b")[k])) for k in range(MARKS))
+    return differing * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+
+
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``pairs`` (a, b) with the name and value of both sets."""
     for side in "ab":
@@ -190,15 +206,27 @@ def _open_pairs(listed: DataFrame, percent: int) -> DataFrame:
     Sets of equal size and bound act as one when it is decided who may meet whom, so a large
     family whose members are linked already forms no pairs.
     """
-    kinds = listed.groupBy("shingle", "n", "most").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    groups = listed.groupBy("shingle").agg(F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    listed = _stored(listed.join(groups.where("low != high").select("shingle", "size"), "shingle"))
+
+    def sides(rows: DataFrame) -> list[DataFrame]:
+        return [rows.select("shingle", F.col("key").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("n", "most", "component", "marks")])
+                for s in "ab"]
+
+    enough = _enough(F.least("most_a", "most_b"), F.col("n_a"), F.col("n_b"), percent)
+    a, b = sides(listed.where(F.col("size") <= DIRECT))
+    direct = a.join(b, "shingle").where((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b")) & enough & _alike(percent))
+
+    large = listed.where(F.col("size") > DIRECT)
+    kinds = large.groupBy("shingle", "n", "most").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     one, other = (kinds.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("n", "most", "low", "high")]) for s in "ab")
     settled = (F.col("low_a") == F.col("high_a")) & (F.col("low_b") == F.col("high_b")) & (F.col("low_a") == F.col("low_b"))
-    may = one.join(other, "shingle").where(~settled & (F.struct("n_a", "most_a") <= F.struct("n_b", "most_b")) & _enough(
-        F.least("most_a", "most_b"), F.col("n_a"), F.col("n_b"), percent)).select("shingle", "n_a", "most_a", "n_b", "most_b")
-    a, b = (listed.select("shingle", F.col("n").alias(f"n_{s}"), F.col("most").alias(f"most_{s}"), F.col("key").alias(s),
-                          F.col("component").alias(f"component_{s}")) for s in "ab")
-    met = a.join(may, ["shingle", "n_a", "most_a"]).join(b, ["shingle", "n_b", "most_b"]).where("component_a != component_b")
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    may = one.join(other, "shingle").where(~settled & (F.struct("n_a", "most_a") <= F.struct("n_b", "most_b")) & enough) \
+        .select("shingle", "n_a", "most_a", "n_b", "most_b")
+    a, b = sides(large)
+    met = a.join(may, ["shingle", "n_a", "most_a"]).join(b, ["shingle", "n_b", "most_b"]) \
+        .where((F.col("component_a") != F.col("component_b")) & _alike(percent))
+    return direct.select("a", "b").unionByName(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHINGLE_WORDS, id_col: str = "doc_id",
@@ -230,10 +258,11 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHIN
     met = _stored(rare.unionByName(shared.join(F.broadcast(hubs), "shingle")).withColumn("hub", hub))
 
     named = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "body")).alias("least")
-    names = facts.where("n > 0").groupBy("key").agg(named).select("key", F.col("least.doc_id").alias("name"), "least.body")
+    names = _stored(facts.where("n > 0").groupBy("key").agg(named, F.min("n").alias("n"), F.min("marks").alias("marks"))
+                    .select("key", F.col("least.doc_id").alias("name"), "least.body", "n", "marks"))
 
     def sets_of(pairs: DataFrame, value: Callable[[np.ndarray], list[np.ndarray]]) -> DataFrame:
-        wanted = names.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key", "left_semi").drop("key")
+        wanted = names.join(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "key", "left_semi").select("name", "body")
         wanted = _stored(wanted)
         if wanted.count() <= BROADCAST_ROWS:  # texts stay where they are; more rows than this meet them in a shuffle
             wanted = F.broadcast(wanted)
@@ -242,7 +271,10 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHIN
 
     def links(pairs: DataFrame) -> DataFrame:
         """(a, b, name_a, name_b) of the pairs that share a first shingle in every order and overlap far enough."""
-        met = sets_of(_stored(pairs.distinct()), lambda s: [
+        pairs = pairs.distinct()
+        for side in "ab":
+            pairs = pairs.join(names.select(F.col("key").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("n", "marks")]), side)
+        met = sets_of(_stored(pairs.where(_alike(percent)).select("a", "b")), lambda s: [
             first_shingles(s, _is_common(s, common), k, percent) for k in range(1, ORDERS)])
         for k in range(ORDERS - 1):
             met = met.where(F.arrays_overlap(F.col("value_a")[k], F.col("value_b")[k]))
@@ -253,8 +285,9 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = SHIN
 
     stars = links(met.where("key != hub").select(F.col("key").alias("a"), F.col("hub").alias("b")))
     joined = connected_components(stars, "a", "b")
-    listed = met.join(joined, met.key == joined.node, "left").withColumn("component", F.coalesce("component", "key"))
-    more = links(_open_pairs(_stored(listed.select("shingle", "n", "most", "key", "component")), percent))
+    listed = met.join(joined, met.key == joined.node, "left").withColumn("component", F.coalesce("component", "key")) \
+        .join(names.select("key", "marks"), "key")
+    more = links(_open_pairs(listed.select("shingle", "n", "most", "key", "component", "marks"), percent))
 
     classes = connected_components(stars.unionByName(more), "name_a", "name_b")
     classes = names.join(classes, F.col("name") == F.col("node"), "left").select("key", F.coalesce("component", "name").alias("component_id"))

@@ -75,3 +75,15 @@ def test_another_threshold_and_missing_ids(spark):
 
 def test_no_documents(spark):
     assert shingle_join.similar_documents(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_related_texts_that_are_not_linked_form_few_pairs(spark, monkeypatch):
+    rng = random.Random(5)
+    base = [f"w{n}" for n in range(400)]
+    rows = [(n, edited(rng, base, 10)) for n in range(60)] + [(100 + n, edited(rng, base, n)) for n in range(3)]
+    met, find = [], shingle_join._open_pairs
+    monkeypatch.setattr(shingle_join, "_open_pairs", lambda *args: met.append(find(*args)) or met[-1])
+    for direct in (shingle_join.DIRECT, 3):  # small groups, then groups that are sorted out by size
+        monkeypatch.setattr(shingle_join, "DIRECT", direct)
+        assert sorted(map(tuple, shingle_join.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect())) == expected(rows)
+        assert met[-1].distinct().count() < 60
