@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -37,20 +38,27 @@ def _group_bits(groups: Column) -> Column:
     return F.array_join(F.transform(groups, lambda g: F.lpad(F.conv(g, 16, 2), 16, "0")), "")
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once a row, however often ``use`` repeats it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def ipv6_bits(text: Column | str) -> Column:
     """The 128 bits of an IPv6 address in any spelling; null for any other text."""
     t = _c(text)
     # The last 32 bits may be written as a dotted quad.
     tail = F.substring_index(t, ":", -1)
-    low = ipv4_number(tail)
-    t = F.when(low.isNull(), t).otherwise(F.concat(
-        F.left(t, F.length(t) - F.length(tail)), F.hex(F.shiftright(low, 16)), F.lit(":"), F.hex(low.bitwiseAND(65535))))
-    sides = F.split(t, "::")
-    head, rest = _groups(F.get(sides, F.lit(0))), _groups(F.get(sides, F.lit(1)))
-    given = F.size(head) + F.size(rest)
-    whole = (F.size(sides) == 1) & (given == 8) | (F.size(sides) == 2) & (given <= 7)
-    readable = F.forall(F.concat(head, rest), lambda g: g.rlike(r"^[0-9A-Fa-f]{1,4}\z"))
-    return F.when(whole & readable, F.concat(_group_bits(head), F.repeat(F.lit("0"), 16 * (8 - given)), _group_bits(rest)))
+    t = bound(ipv4_number(tail), lambda low: F.when(low.isNull(), t).otherwise(F.concat(
+        F.left(t, F.length(t) - F.length(tail)), F.hex(F.shiftright(low, 16)), F.lit(":"), F.hex(low.bitwiseAND(65535)))))
+
+    def bits(sides: Column) -> Column:
+        head, rest = _groups(F.get(sides, F.lit(0))), _groups(F.get(sides, F.lit(1)))
+        given = F.size(head) + F.size(rest)
+        whole = (F.size(sides) == 1) & (given == 8) | (F.size(sides) == 2) & (given <= 7)
+        readable = F.forall(F.concat(head, rest), lambda g: g.rlike(r"^[0-9A-Fa-f]{1,4}\z"))
+        return F.when(whole & readable, F.concat(_group_bits(head), F.repeat(F.lit("0"), 16 * (8 - given)), _group_bits(rest)))
+
+    return bound(F.split(t, "::"), bits)
 
 
 def address_bits(text: Column | str) -> Column:

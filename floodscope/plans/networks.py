@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodscope.functions.addresses import address_bits, ipv4_text
+from floodscope.functions.addresses import address_bits, bound, ipv4_text
 from floodscope.operators.windows import tumbling_start
 from floodscope.plans.windows import FAMILY, MIN_RECORDS, timed_family_records
 from floodscope.session import checkpointed
@@ -48,8 +48,7 @@ def heavy_networks(counts: DataFrame, share: float = SHARE) -> DataFrame:
     short list, which is settled from the longest prefix to the shortest.
     """
     lines = counts.groupBy("window_start").agg(F.sum("hits").alias("n_lines"))
-    bits = address_bits("ip")
-    marked = F.when(F.length(bits) == 128, F.concat(F.lit("v"), bits)).otherwise(bits)
+    marked = bound(address_bits("ip"), lambda bits: F.when(F.length(bits) == 128, F.concat(F.lit("v"), bits)).otherwise(bits))
     hits = counts.withColumn("bits", marked).where("bits is not null").groupBy("window_start", "bits").agg(F.sum("hits").alias("hits"))
     hits = checkpointed(hits.join(lines, "window_start").withColumn("limit", F.col("n_lines") * F.lit(share)))
     v6 = F.col("bits").startswith("v")
@@ -85,6 +84,8 @@ def hierarchical_heavy_networks(spark: SparkSession, root: str, family: str = FA
                                 min_records: int = MIN_RECORDS, share: float = SHARE) -> DataFrame:
     """Networks of any size that send more than ``share`` of a busy window's requests, each blamed only for its own part."""
     timed = timed_family_records(spark, root, family)
-    counts = timed.groupBy(tumbling_start("event_time", window_seconds).alias("window_start"), "ip").agg(F.count("*").alias("hits"))
+    # Stored once: the gate, the totals and the addresses below all read these counts, and addresses are read once a client.
+    counts = checkpointed(timed.groupBy(tumbling_start("event_time", window_seconds).alias("window_start"), "ip")
+                          .agg(F.count("*").alias("hits")))
     busy = counts.groupBy("window_start").agg(F.sum("hits").alias("n")).where(F.col("n") >= min_records)
     return heavy_networks(counts.join(busy, "window_start", "left_semi"), share)

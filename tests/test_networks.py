@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from floodscope.functions.addresses import address_bits
 from floodscope.plans import networks, windows
 from tests.conftest import duck, rows_of_duck, rows_of_spark, sf_dir
 from tests.test_defence import _address
@@ -51,3 +52,8 @@ def test_busy_windows_of_stored_records(spark, folder, least):
     counts = rows_of_duck(duck(sf_dir(folder)), windows.event_windows_sql(networks.WINDOW, least, 0))
     got = sorted(rows_of_spark(networks.hierarchical_heavy_networks(spark, sf_dir(folder), min_records=least)))
     assert got == expected(counts, networks.SHARE) and got
+
+
+def test_reading_an_address_takes_few_steps(spark):
+    plan = spark.createDataFrame([("::1",)], "ip string").select(address_bits("ip"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract") < 50
