@@ -16,25 +16,32 @@ ARCHIVE_SCHEMA = ("partition int, offset bigint, timestamp timestamp, key binary
                   "topic string, day date")
 
 
+# Records that one task de-duplicates, so that its memory doesn't grow with the input.
+RECORDS_PER_TASK = 500_000
+
+
 def write_archive(spark: SparkSession, messages: DataFrame, archive: str) -> None:
     """De-duplicate records and write them partitioned by topic and UTC day.
 
-    The (topic, day) partitions the input touches are rebuilt as the union of what they
-    already hold and the incoming records, then replaced with dynamic partition
+    The (topic, day) partitions the input touches are rebuilt as the incoming records and
+    what they already hold besides them, then replaced with dynamic partition
     overwrite; all other partitions stay as they are.  Rerunning on the same, a
-    partial or an overlapping input therefore leaves every record exactly once.  The
-    union is checkpointed before the overwrite because Spark cannot overwrite files it
+    partial or an overlapping input therefore leaves every record exactly once.  What is
+    kept is checkpointed before the overwrite because Spark cannot overwrite files it
     is still reading.  The ``rebalance`` hint clusters rows by (topic, day) so each
     partition gets few files, and lets adaptive execution split a (topic, day) that
     holds a large share of the records over several tasks instead of one.
     """
-    incoming = (rec.dedupe_messages(messages)
-                .select("partition", "offset", "timestamp", "key", "value", "topic",
-                        utc_day("timestamp").alias("day")))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), messages.count() // RECORDS_PER_TASK + 1)
+    incoming = checkpointed(rec.dedupe_messages(messages.repartition(tasks, *rec.IDENTITY))
+                            .select("partition", "offset", "timestamp", "key", "value", "topic",
+                                    utc_day("timestamp").alias("day")))
     touched = incoming.select("topic", "day").distinct()
-    kept = read_stored(spark, archive, ARCHIVE_SCHEMA).join(touched, ["topic", "day"], "left_semi")
-    incoming = checkpointed(kept.select(*incoming.columns).unionByName(incoming).distinct())
-    (incoming.hint("rebalance", "topic", "day")
+    stored = read_stored(spark, archive, ARCHIVE_SCHEMA).join(touched, ["topic", "day"], "left_semi")
+    new = incoming.select(*[F.col(c).alias(f"new_{c}") for c in [*rec.IDENTITY, "day"]])
+    same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in [*rec.IDENTITY, "day"]]
+    kept = checkpointed(stored.join(new, same, "left_anti").select(*incoming.columns))
+    (incoming.unionByName(kept).hint("rebalance", "topic", "day")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("topic", "day").parquet(archive))
 

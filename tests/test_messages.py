@@ -3,6 +3,8 @@
 import pytest
 
 from floodscope.plans import messages as m
+from floodscope.plans import storage
+from floodscope.sources.tables import topic_messages
 from tests.conftest import compare_with_sql, sf_dir
 
 FOLDERS = ["sf0.01", "odd"]
@@ -32,3 +34,14 @@ CASES = [
 @pytest.mark.parametrize("job,sql,cols", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, job, sql, cols, folder):
     compare_with_sql(spark, job, sql, sf_dir(folder), cols)
+
+
+def test_archive_takes_more_tasks_for_more_records(spark, scratch, monkeypatch):
+    tasks, dedupe = [], storage.rec.dedupe_messages
+    monkeypatch.setattr(storage, "RECORDS_PER_TASK", 50)
+    monkeypatch.setattr(storage.rec, "dedupe_messages", lambda m: tasks.append(m.rdd.getNumPartitions()) or dedupe(m))
+    messages = topic_messages(spark, sf_dir("sf0.001"))
+    storage.write_archive(spark, messages, f"{scratch}/archive")
+    storage.write_archive(spark, messages.limit(100), f"{scratch}/archive")
+    assert tasks[0] > 20
+    assert spark.read.parquet(f"{scratch}/archive").count() == messages.select("topic", "partition", "offset").distinct().count()
