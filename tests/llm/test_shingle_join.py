@@ -87,3 +87,41 @@ def test_related_texts_that_are_not_linked_form_few_pairs(spark, monkeypatch):
         monkeypatch.setattr(shingle_join, "DIRECT", direct)
         assert sorted(map(tuple, shingle_join.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect())) == expected(rows)
         assert met[-1].distinct().count() < 60
+
+
+def test_longer_texts_equal_brute_force(spark, monkeypatch):
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(460)]
+    texts = [" ".join(base[:n]) for n in range(110, 460, 9)]  # neighbours are linked, across all size classes
+    texts += [edited(rng, base[n:n + 200], rng.randrange(8)) for n in (0, 230) for _ in range(40)]
+    texts += [edited(rng, [f"{k}v{n}" for n in range(size)], edits) for k, size in enumerate(range(120, 330, 6)) for edits in (0, 1 + size // 60)]
+    rows = list(enumerate(texts))
+    want = expected(rows)
+    assert 40 < len({c for _, _, c in want}) < 0.8 * len(want)
+    for share in (shingle_join.COMMON_SHARE, 0.001):
+        monkeypatch.setattr(shingle_join, "COMMON_SHARE", share)
+        assert sorted(map(tuple, shingle_join.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect())) == want
+
+
+def test_texts_that_share_single_phrases_do_not_meet(spark, monkeypatch):
+    rng = random.Random(7)
+    phrases = [" ".join(f"p{n}x{k}" for k in range(4)) for n in range(900)]
+    rows = [(n, " ".join(rng.sample(phrases, 90))) for n in range(100)]
+    listed, find = [], shingle_join._open_pairs
+    monkeypatch.setattr(shingle_join, "COMMON_SHARE", 0.002)
+    monkeypatch.setattr(shingle_join, "_open_pairs", lambda *args: listed.append(args[0].count()) or find(*args))
+    assert sorted(map(tuple, shingle_join.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect())) == expected(rows)
+    assert listed[0] < 200
+
+
+def test_only_long_texts_that_are_nearly_linked_are_compared_in_full(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"w{n}" for n in range(5000)]
+    rows = [(n, edited(rng, base, 150)) for n in range(12)]
+    rows.append((12, edited(rng, rows[0][1].split(), 20)))
+    compared, find = [], shingle_join._with_sets
+    monkeypatch.setattr(shingle_join, "COMMON_SHARE", 0.9)  # no shingle counts as common
+    monkeypatch.setattr(shingle_join, "_with_sets", lambda pairs, sets: compared.append((pairs.count(), sets)) or find(pairs, sets))
+    assert sorted(map(tuple, shingle_join.similar_documents(spark.createDataFrame(rows, SCHEMA)).collect())) == expected(rows)
+    in_full = [pairs for pairs, sets in compared if sets.where(F.size(F.col("value")[0]) > 4000).count()]
+    assert 1 <= sum(in_full) <= 2
